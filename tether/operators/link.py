@@ -154,13 +154,15 @@ def link_records(
     user_ref: DataFrame,
     keep: Sequence[str] = (),
     hot_rows: int | None = HOT_KEY_ROWS,
+    user_keep: Sequence[str] = (),
 ) -> DataFrame:
     """Enriched rows: every vendor row with each matching user's id, date and flag.
 
     ``vendor`` holds vendor_records output, ``user_ref`` the output of
     tether.operators.users.user_reference.  A matched user without a
     last-active date stops the job, naming the user.  ``keep`` names extra
-    vendor columns (such as page and pos) to carry along.
+    vendor columns (such as page and pos) to carry along, ``user_keep``
+    extra user columns (null on unmatched rows).
     """
     u = user_ref.withColumn("_dated", F.col("user_last_active_date").isNotNull())
     joined = salted_join(vendor, u, KEY_PAIRS, "left", hot_rows=hot_rows)
@@ -178,7 +180,7 @@ def link_records(
             ),
         )
     )
-    return checked.select(*keep, *ENRICHED_COLUMNS)
+    return checked.select(*keep, *ENRICHED_COLUMNS, *user_keep)
 
 
 def user_key_counts(user_ref: DataFrame) -> DataFrame:

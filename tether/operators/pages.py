@@ -58,14 +58,14 @@ def used_responses(vendor_page: DataFrame) -> DataFrame:
     )
 
 
-def page_envelopes(used: DataFrame) -> DataFrame:
+def page_envelopes(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode each used body: page, fetched_at, total_pages and the raw records.
 
     A body that is not a JSON object holding a ``users`` array stops the job.
     ``total_pages`` may be a number or numeric text.
     """
     env = F.from_json("body", ENVELOPE_SCHEMA)
-    decoded = used.select("page", "fetched_at", env.alias("env"))
+    decoded = used.select("page", "fetched_at", *carry, env.alias("env"))
     checked = decoded.where(
         require(
             F.col("env.users").isNotNull(),
@@ -79,15 +79,16 @@ def page_envelopes(used: DataFrame) -> DataFrame:
     return checked.select(
         "page",
         "fetched_at",
+        *carry,
         F.col("env.total_pages").try_cast("bigint").alias("total_pages"),
         F.col("env.users").alias("users"),
     )
 
 
-def raw_records(envelopes: DataFrame) -> DataFrame:
+def raw_records(envelopes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each used users array: page, fetched_at, pos, raw."""
     return envelopes.select(
-        "page", "fetched_at", F.posexplode("users").alias("pos", "raw")
+        "page", "fetched_at", *carry, F.posexplode("users").alias("pos", "raw")
     )
 
 
@@ -103,14 +104,29 @@ def vendor_records(
     missing, null or unreadable date stops the job, naming the record.
     Repeats are kept: a record served on two pages gives two rows.
     """
-    recs = raw_records(page_envelopes(used_responses(vendor_page)))
+    return records_of_used(used_responses(vendor_page), as_of, days)
+
+
+def records_of_used(
+    used: DataFrame,
+    as_of: datetime.date = AS_OF,
+    days: int = WINDOW_DAYS,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """vendor_records for responses already chosen, one per page (page, fetched_at, body).
+
+    Stateless, so a stream can apply it to the responses it accepts;
+    ``carry`` names extra columns of ``used`` kept on every record.
+    """
+    recs = raw_records(page_envelopes(used, carry), carry)
     r = F.from_json("raw", RECORD_SCHEMA)
     typed = recs.select(
-        "page", "pos", "fetched_at", r.alias("r")
+        "page", "pos", "fetched_at", *carry, r.alias("r")
     ).select(
         "page",
         "pos",
         "fetched_at",
+        *carry,
         F.col("r.id").alias("id"),
         *[F.col(f"r.{f}").alias(f) for f in VENDOR_TEXT_FIELDS],
         F.col("r.last_active_date").alias("date_text"),
@@ -133,6 +149,7 @@ def vendor_records(
         "page",
         "pos",
         "fetched_at",
+        *carry,
         "id",
         *VENDOR_TEXT_FIELDS,
         parsed.alias("last_active_date"),

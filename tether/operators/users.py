@@ -61,7 +61,8 @@ def user_reference(
     """Linkable users narrowed to the match key and what a link copies.
 
     Columns: firstname, lastname, location, specialty, user_id,
-    user_last_active_date (calendar date) and user_active.
+    user_last_active_date (calendar date), user_active, and for reports the
+    user's practice_id and full last-active timestamp user_last_active_at.
     """
     day = calendar_date("last_active_date")
     return joined.select(
@@ -72,6 +73,8 @@ def user_reference(
         F.col("id").alias("user_id"),
         day.alias("user_last_active_date"),
         activity_flag(day, as_of, days).alias("user_active"),
+        "practice_id",
+        F.col("last_active_date").alias("user_last_active_at"),
     )
 
 

@@ -178,3 +178,17 @@ def run_job(
         "sample": [r["json"] for r in metrics.sample_matches(enriched).collect()],
         "loaded_rows": loaded.count(),
     }
+
+
+def practice_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The practices table whole, unchanged: the link's small side."""
+    return read_landed(spark, folder, "user_practice").select("id", "location")
+
+
+def user_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The users table whole, unchanged.
+
+    A landed Parquet copy is split by file blocks; a database table is read in
+    id ranges by tether.sources.database.read_in_id_ranges.
+    """
+    return read_landed(spark, folder, "app_user").select(*USER_COLUMNS)
