@@ -6,13 +6,14 @@ null in each part.  Every vendor row survives: unmatched rows get null user
 columns, and a row matching k users gives k rows.
 
 Common names repeat heavily, and one key may hold a large share of either
-side.  A plain shuffle join would send all rows of such a key to one task, so
-``salted_join`` first counts rows per key hash on both sides, keeps the hot
-ones (a bounded, broadcast table) and spreads each hot key over a grid of
-salt buckets: the side that is hot is split by a deterministic hash of a row
-identity, and the other side's rows of that key are replicated once per
-bucket.  Each (left row, right row) pair still meets in exactly one bucket,
-so the result is exact.  Cold keys join as usual.
+side.  A plain shuffle join would send all rows of such a key to one task.
+Adaptive execution splits skewed partitions of the vendor (left, preserved)
+side at run time; for the user side, which a left join cannot split,
+``salted_join`` first counts users per key hash, keeps the hot keys (a
+bounded, broadcast table) and spreads each over salt buckets: the users of a
+hot key by a deterministic hash of their id, the vendor rows of that key
+replicated once per bucket.  Each (vendor row, user) pair still meets in
+exactly one bucket, so the result is exact.  Cold keys join as usual.
 """
 
 from __future__ import annotations
@@ -56,22 +57,28 @@ def salted_join(
     right: DataFrame,
     pairs: Sequence[tuple[str, str]],
     how: str = "left",
-    left_id: Sequence[str] = ("page", "pos"),
     right_id: Sequence[str] = ("user_id",),
     hot_rows: int | None = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     split_right: bool = True,
 ) -> DataFrame:
-    """Null-safe equi-join of ``left`` and ``right`` on column pairs, hot keys split.
+    """Null-safe equi-join of ``left`` and ``right`` on column pairs, hot right keys split.
 
     ``how`` is "left", "inner", "left_semi" or "left_anti".  The output has
     the left columns and, for left and inner joins, the right columns except
-    its key columns.  ``left_id`` and ``right_id`` name columns identifying a
-    row on each side; they choose a row's salt bucket and must be
-    deterministic so that a recomputed task places every row as before.
-    For semi and anti joins, or when ``split_right`` is false, the right side
-    is never split (pass it one row per key).  ``hot_rows=None`` turns the
-    splitting off and leaves skew to adaptive execution.
+    its key columns.
+
+    Skew on the left (preserved) side is split at run time by adaptive
+    execution, which may cut a skewed left partition into pieces for all
+    four join types.  It cannot split the right side of a left join, so for
+    left and inner joins with ``split_right`` the right side's hot keys are
+    found first (more than ``hot_rows`` rows, at most ``max_hot_keys`` of
+    them, a bounded table that is broadcast).  Right rows of a hot key are
+    spread over buckets by a hash of ``right_id`` (deterministic, so a
+    recomputed task places every row as before) and left rows of that key
+    are replicated once per bucket.  Each pair meets in exactly one bucket.
+    Pass ``split_right=False`` when the right side holds one row per key,
+    and ``hot_rows=None`` to leave all skew to adaptive execution.
     """
     lk = [a for a, _ in pairs]
     rk = [b for _, b in pairs]
@@ -80,73 +87,43 @@ def salted_join(
         *[F.col(b).alias(rk_alias[b]) for b in rk],
         *[c for c in right.columns if c not in rk_alias],
     )
-    cond = [left[a].eqNullSafe(r[rk_alias[b]]) for a, b in pairs]
-    if hot_rows is None:
+    if hot_rows is None or not split_right or how not in ("left", "inner"):
+        cond = [left[a].eqNullSafe(r[rk_alias[b]]) for a, b in pairs]
         joined = left.join(r, cond, how)
         return joined.drop(*rk_alias.values()) if how in ("left", "inner") else joined
 
-    split_right = split_right and how in ("left", "inner")
-    hot = hot_keys(left, lk, hot_rows, max_hot_keys).select(
-        "_h", F.col("count").alias("_nl")
-    )
-    if split_right:
-        hot_r = hot_keys(right, rk, hot_rows, max_hot_keys).select(
-            "_h", F.col("count").alias("_nr")
-        )
-        hot = hot.join(hot_r, "_h", "full")
-    else:
-        hot = hot.withColumn("_nr", F.lit(None).cast("bigint"))
-    # At most 2 * max_hot_keys rows: a proven bound, safe to broadcast.
+    keys = list(rk_alias.values())
+    # At most max_hot_keys rows: a proven bound, safe to broadcast.
     hot = F.broadcast(
-        hot.select("_h", _buckets(F.col("_nl"), hot_rows).alias("_sl"), _buckets(F.col("_nr"), hot_rows).alias("_sr"))
+        hot_keys(r, keys, hot_rows, max_hot_keys).select("_h", _buckets(F.col("count"), hot_rows).alias("_s"))
     )
-
     lh = (
         left.withColumn("_h", key_hash(lk))
         .join(hot, "_h", "left")
-        .withColumn("_sl", F.coalesce("_sl", F.lit(1)))
-        .withColumn("_sr", F.coalesce("_sr", F.lit(1)))
-        .withColumn("_lsalt", F.pmod(F.xxhash64(*[F.col(c) for c in left_id]), F.col("_sl")).cast("int"))
-        .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.col("_sr") - 1)))
+        .withColumn("_s", F.coalesce("_s", F.lit(1)))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
     )
     rh = (
-        r.withColumn("_h", key_hash(list(rk_alias.values())))
+        r.withColumn("_h", key_hash(keys))
         .join(hot, "_h", "left")
-        .withColumn("_sl", F.coalesce("_sl", F.lit(1)))
-        .withColumn("_sr", F.coalesce("_sr", F.lit(1)))
         .withColumn(
             "_rsalt",
-            F.pmod(F.xxhash64(*[F.col(c) for c in right_id]), F.col("_sr")).cast("int")
-            if split_right
-            else F.lit(0),
-        )
-        .withColumn("_lsalt", F.explode(F.sequence(F.lit(0), F.col("_sl") - 1)))
-        .select(
-            F.col("_h").alias("_rh"),
-            F.col("_lsalt").alias("_rl"),
-            F.col("_rsalt").alias("_rr"),
-            *r.columns,
+            F.pmod(F.xxhash64(*[F.col(c) for c in right_id]), F.coalesce("_s", F.lit(1))).cast("int"),
         )
+        .select(F.col("_h").alias("_rh"), "_rsalt", *r.columns)
     )
-    cond = [
-        lh["_h"] == rh["_rh"],
-        lh["_lsalt"] == rh["_rl"],
-        lh["_rsalt"] == rh["_rr"],
-    ] + [lh[a].eqNullSafe(rh[rk_alias[b]]) for a, b in pairs]
-    if how in ("left_semi", "left_anti"):
-        joined = lh.join(rh, cond, how)
-        return joined.drop("_h", "_sl", "_sr", "_lsalt", "_rsalt")
     marker = "_right_row"
     rh = rh.withColumn(marker, F.lit(True))
+    cond = [lh["_h"] == rh["_rh"], lh["_salt"] == rh["_rsalt"]] + [
+        lh[a].eqNullSafe(rh[rk_alias[b]]) for a, b in pairs
+    ]
     joined = lh.join(rh, cond, how)
     if how == "left":
-        # A left row replicated over a hot right key has matches in some
-        # bucket (the key has more than hot_rows right rows); the empty
-        # buckets' null-extended copies are dropped.
-        joined = joined.where(F.col(marker).isNotNull() | (F.col("_sr") == 1))
-    return joined.drop(
-        "_h", "_sl", "_sr", "_lsalt", "_rsalt", "_rh", "_rl", "_rr", marker, *rk_alias.values()
-    )
+        # A left row replicated over a hot key has matches in some bucket
+        # (the key has more than hot_rows right rows); the null-extended
+        # copies from empty buckets are dropped.
+        joined = joined.where(F.col(marker).isNotNull() | (F.col("_s") == 1))
+    return joined.drop("_h", "_s", "_salt", "_rh", "_rsalt", marker, *rk_alias.values())
 
 
 def link_records(

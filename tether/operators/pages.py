@@ -85,6 +85,46 @@ def page_envelopes(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+# The same envelope with typed records: one parse of the body.  If any element
+# is not an object or has a non-integer id, Spark nulls the whole array, and
+# the page falls back to parsing its records one by one.
+TYPED_ENVELOPE_SCHEMA = T.StructType(
+    [
+        T.StructField("total_pages", T.StringType()),
+        T.StructField("users", T.ArrayType(RECORD_SCHEMA)),
+    ]
+)
+
+
+def typed_envelopes(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Used pages with their records parsed: page, fetched_at, total_pages, records.
+
+    Most pages parse in one pass; a page whose records cannot all be typed in
+    one pass is parsed record by record, so a faulty record only affects
+    itself.  A body that is not a JSON object with a users array stops the job.
+    """
+    fast = F.from_json("body", TYPED_ENVELOPE_SCHEMA)
+    slow = F.from_json("body", ENVELOPE_SCHEMA)
+    records = F.when(fast["users"].isNotNull(), fast["users"]).otherwise(
+        F.transform(slow["users"], lambda raw: F.from_json(raw, RECORD_SCHEMA))
+    )
+    total = F.when(fast["users"].isNotNull(), fast["total_pages"]).otherwise(slow["total_pages"])
+    decoded = used.select("page", "fetched_at", *carry, records.alias("records"), total.alias("_total"))
+    checked = decoded.where(
+        require(
+            F.col("records").isNotNull(),
+            F.concat(
+                F.lit("vendor page "),
+                F.col("page").cast("string"),
+                F.lit(": status-200 body is not a JSON object with a users array"),
+            ),
+        )
+    )
+    return checked.select(
+        "page", "fetched_at", *carry, F.col("_total").try_cast("bigint").alias("total_pages"), "records"
+    )
+
+
 def raw_records(envelopes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each used users array: page, fetched_at, pos, raw."""
     return envelopes.select(
@@ -118,11 +158,10 @@ def records_of_used(
     Stateless, so a stream can apply it to the responses it accepts;
     ``carry`` names extra columns of ``used`` kept on every record.
     """
-    recs = raw_records(page_envelopes(used, carry), carry)
-    r = F.from_json("raw", RECORD_SCHEMA)
+    recs = typed_envelopes(used, carry).select(
+        "page", "fetched_at", *carry, F.posexplode("records").alias("pos", "r")
+    )
     typed = recs.select(
-        "page", "pos", "fetched_at", *carry, r.alias("r")
-    ).select(
         "page",
         "pos",
         "fetched_at",

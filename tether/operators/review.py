@@ -32,7 +32,7 @@ def unmatched_vendor(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
 def unmatched_users(user_ref: DataFrame, vendor: DataFrame) -> DataFrame:
     """Linkable users no vendor row matches: id, practice_id, location."""
     pairs = [(u, v) for v, u in KEY_PAIRS]
-    anti = salted_join(user_ref, distinct_vendor_keys(vendor), pairs, "left_anti", left_id=("user_id",))
+    anti = salted_join(user_ref, distinct_vendor_keys(vendor), pairs, "left_anti")
     return anti.select(F.col("user_id").alias("id"), "practice_id", "location")
 
 
@@ -46,7 +46,7 @@ def multi_match(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
     counts = user_ref.groupBy(*USER_KEY_COLS).agg(
         F.count("*").alias("users"), F.min("user_id").alias("lo"), F.max("user_id").alias("hi")
     )
-    per_key = salted_join(ids, counts, KEY_PAIRS, "inner", left_id=("id",), split_right=False)
+    per_key = salted_join(ids, counts, KEY_PAIRS, "inner", split_right=False)
     return (
         per_key.groupBy("id")
         .agg(
@@ -153,7 +153,7 @@ def one_edit_links(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
         F.explode(deletion_variants("lastname")).alias("_w"),
     ).select("*", F.col("_w.variant").alias("_uvariant"), F.col("_w.pos").alias("_upos")).drop("_w")
     pairs = [("firstname", "firstname"), ("practice_location", "location"), ("specialty", "specialty"), ("_variant", "_uvariant")]
-    cand = salted_join(v, u, pairs, "inner", left_id=("page", "pos", "_vpos"), right_id=("user_id", "_upos"))
+    cand = salted_join(v, u, pairs, "inner", right_id=("user_id", "_upos"))
     verified = cand.where(F.levenshtein("vendor_lastname", "user_lastname") == 1)
     return verified.select("page", "pos", "id", "user_id", "vendor_lastname", "user_lastname").dropDuplicates(
         ["page", "pos", "user_id"]
@@ -202,7 +202,7 @@ def practice_coverage(user_ref: DataFrame, vendor: DataFrame) -> DataFrame:
     """Per practice: linkable users, those some vendor row reaches, and the share."""
     pairs = [(u, v) for v, u in KEY_PAIRS]
     keys = distinct_vendor_keys(vendor).withColumn("_reached", F.lit(True))
-    flagged = salted_join(user_ref, keys, pairs, "left", left_id=("user_id",), split_right=False)
+    flagged = salted_join(user_ref, keys, pairs, "left", split_right=False)
     return (
         flagged.groupBy("practice_id")
         .agg(
