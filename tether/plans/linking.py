@@ -192,3 +192,33 @@ def user_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     id ranges by tether.sources.database.read_in_id_ranges.
     """
     return read_landed(spark, folder, "app_user").select(*USER_COLUMNS)
+
+
+def run_incremental(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    since: datetime.datetime | None = None,
+    load_time: datetime.datetime | None = None,
+) -> DataFrame:
+    """Link the vendor pages landed after the previous run and append them to vendor_user.
+
+    ``since`` defaults to the ``until`` recorded by the previous run in
+    ``out_dir/progress`` (or DEFAULT_SINCE on a first run).  Records since,
+    the latest fetched_at used and the row count, so the next run starts
+    where this one stopped.  Returns this load's rows.
+    """
+    from tether.sinks.records import last_until, record_progress
+
+    progress = os.path.join(out_dir, "progress")
+    since = since or last_until(spark, progress) or DEFAULT_SINCE
+    load_time = load_time or datetime.datetime.now().replace(microsecond=0)
+    run = LinkRun.from_folder(spark, folder)
+    recent = run.vendor.where(F.col("fetched_at") > F.lit(since).cast("timestamp_ntz")).checkpoint()
+    until = recent.agg(F.max("fetched_at").alias("u")).first()["u"] or since
+    rows = link_records(recent, run.user_ref).select(*ENRICHED_COLUMNS)
+    table = os.path.join(out_dir, "vendor_user")
+    create_vendor_user_table(spark, table)
+    loaded = append_vendor_user(rows, table, load_time)
+    record_progress(spark, progress, since, until, loaded.count(), load_time)
+    return loaded
