@@ -32,15 +32,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> tuple[DataF
         raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
     vendors = e.join(users, "u").groupBy("v").agg(F.min("label").alias("label"))
     return vendors, users
-
-
-def cluster_table(vendors: DataFrame, users: DataFrame) -> DataFrame:
-    """Per vendor id: its cluster id and the cluster's vendor and user node counts."""
-    sizes_v = vendors.groupBy("label").agg(F.count("*").alias("cluster_vendors"))
-    sizes_u = users.groupBy("label").agg(F.count("*").alias("cluster_users"))
-    return vendors.join(sizes_v, "label").join(sizes_u, "label").select(
-        F.col("v").alias("id"),
-        F.col("label").alias("cluster_id"),
-        "cluster_vendors",
-        "cluster_users",
-    )

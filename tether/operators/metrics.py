@@ -63,17 +63,22 @@ def stage_counts(
     give m*max(n, 1)), so the link is never materialised.
     """
     kl = key_level_link(vendor, user_ref).where(no_undated_matches())
+    per_key = kl.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("vendor_users").alias("stage"), F.col("vendor_rows").alias("n")),
+                F.struct(
+                    F.lit("enriched").alias("stage"),
+                    (F.col("vendor_rows") * F.greatest(F.col("users"), F.lit(1))).alias("n"),
+                ),
+            )
+        ).alias("s")
+    ).select("s.stage", F.col("s.n").cast("bigint").alias("n"))
     tall = (
         practices.select(F.lit("practices").alias("stage"), F.lit(1).cast("bigint").alias("n"))
         .unionByName(users.select(F.lit("users").alias("stage"), F.lit(1).cast("bigint").alias("n")))
         .unionByName(joined.select(F.lit("joined_users").alias("stage"), F.lit(1).cast("bigint").alias("n")))
-        .unionByName(vendor.select(F.lit("vendor_users").alias("stage"), F.lit(1).cast("bigint").alias("n")))
-        .unionByName(
-            kl.select(
-                F.lit("enriched").alias("stage"),
-                (F.col("vendor_rows") * F.greatest(F.col("users"), F.lit(1))).alias("n"),
-            )
-        )
+        .unionByName(per_key)
     )
     counted = tall.groupBy("stage").agg(F.sum("n").cast("bigint").alias("row_count"))
     # Stages with no rows at all still get a row with 0.
@@ -124,35 +129,36 @@ def constraint_check(enriched: DataFrame, users: DataFrame) -> DataFrame:
     """Rows that would break the vendor_user table's rules, counted per rule.
 
     Ten rows, one per rule.  A row breaking several rules counts under each.
-    repeated_id counts rows whose id occurs on more than one row (ids counted
-    with partial aggregation, then joined back per id).
+    One aggregation per id (partial, map-side) yields the row rules and the
+    rows whose id repeats; unknown user ids come from an anti join of the
+    distinct linked user ids against the users table.
     """
     def out_of_range(c):
         return F.col(c).isNotNull() & ((F.col(c) < INT_MIN) | (F.col(c) > INT_MAX))
 
+    flags = [c for c in RULES if c not in ("repeated_id", "unknown_user_id")]
     row_rules = enriched.select(
         "id",
-        "user_id",
         F.col("id").isNull().alias("null_id"),
         out_of_range("id").alias("id_out_of_range"),
         out_of_range("user_id").alias("user_id_out_of_range"),
         *[(F.char_length(c) > n).alias(f"{c}_too_long") for c, n in TEXT_LIMITS],
     )
-    flags = [c for c in RULES if c not in ("repeated_id", "unknown_user_id")]
-    per_row = row_rules.agg(*[F.count_if(F.col(c)).alias(c) for c in flags])
-
-    id_counts = enriched.where(F.col("id").isNotNull()).groupBy("id").count()
-    repeated = id_counts.where(F.col("count") > 1).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("repeated_id"))
-
+    per_id = row_rules.groupBy("id").agg(
+        F.count("*").alias("_n"), *[F.count_if(F.col(c)).alias(c) for c in flags]
+    )
+    totals = per_id.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in flags],
+        F.coalesce(F.sum(F.when(F.col("id").isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias(
+            "repeated_id"
+        ),
+    )
     known = users.select(F.col("id").alias("_uid"))
-    linked = enriched.where(F.col("user_id").isNotNull()).select("user_id")
+    linked = enriched.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     unknown = linked.join(known, linked["user_id"] == known["_uid"], "left_anti").agg(
         F.count("*").alias("unknown_user_id")
     )
-    one_row = (
-        per_row.withColumn("_one", F.lit(1))
-        .join(F.broadcast(repeated.withColumn("_one", F.lit(1))), "_one")
-        .join(F.broadcast(unknown.withColumn("_one", F.lit(1))), "_one")
-    )
+    # Both sides are single-row aggregates.
+    one_row = totals.withColumn("_one", F.lit(1)).join(F.broadcast(unknown.withColumn("_one", F.lit(1))), "_one")
     stacked = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in RULES)
     return one_row.selectExpr(f"stack({len(RULES)}, {stacked}) AS (rule, violations)")

@@ -96,33 +96,33 @@ TYPED_ENVELOPE_SCHEMA = T.StructType(
 )
 
 
-def typed_envelopes(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Used pages with their records parsed: page, fetched_at, total_pages, records.
+def typed_records(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record of each used page: page, fetched_at, pos, r (typed struct).
 
     Most pages parse in one pass; a page whose records cannot all be typed in
     one pass is parsed record by record, so a faulty record only affects
-    itself.  A body that is not a JSON object with a users array stops the job.
+    itself.  A body that is not a JSON object with a users array stops the
+    job.  The check sits inside the exploded expression itself (coalesce
+    evaluates each argument at most once, in order), so every body is parsed
+    once and the check runs whenever the rows are counted.  The outer explode
+    keeps Catalyst from adding a filter that would parse the body again; its
+    placeholder rows for empty pages are dropped.
     """
-    fast = F.from_json("body", TYPED_ENVELOPE_SCHEMA)
-    slow = F.from_json("body", ENVELOPE_SCHEMA)
-    records = F.when(fast["users"].isNotNull(), fast["users"]).otherwise(
-        F.transform(slow["users"], lambda raw: F.from_json(raw, RECORD_SCHEMA))
-    )
-    total = F.when(fast["users"].isNotNull(), fast["total_pages"]).otherwise(slow["total_pages"])
-    decoded = used.select("page", "fetched_at", *carry, records.alias("records"), total.alias("_total"))
-    checked = decoded.where(
-        require(
-            F.col("records").isNotNull(),
+    fast = F.from_json("body", TYPED_ENVELOPE_SCHEMA)["users"]
+    slow = F.from_json("body", ENVELOPE_SCHEMA)["users"]
+    records = F.coalesce(
+        fast,
+        F.transform(slow, lambda raw: F.from_json(raw, RECORD_SCHEMA)),
+        F.raise_error(
             F.concat(
                 F.lit("vendor page "),
                 F.col("page").cast("string"),
                 F.lit(": status-200 body is not a JSON object with a users array"),
-            ),
-        )
-    )
-    return checked.select(
-        "page", "fetched_at", *carry, F.col("_total").try_cast("bigint").alias("total_pages"), "records"
+            )
+        ),
     )
+    exploded = used.select("page", "fetched_at", *carry, F.posexplode_outer(records).alias("pos", "r"))
+    return exploded.where(F.col("pos").isNotNull())
 
 
 def raw_records(envelopes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -158,9 +158,7 @@ def records_of_used(
     Stateless, so a stream can apply it to the responses it accepts;
     ``carry`` names extra columns of ``used`` kept on every record.
     """
-    recs = typed_envelopes(used, carry).select(
-        "page", "fetched_at", *carry, F.posexplode("records").alias("pos", "r")
-    )
+    recs = typed_records(used, carry)
     typed = recs.select(
         "page",
         "pos",

@@ -127,9 +127,11 @@ def folded(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def near_misses(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
     """Unmatched vendor rows equal to users after trimming, NFC and case folding."""
     unmatched = folded(unmatched_vendor(vendor, user_ref), VENDOR_KEY)
+    # Folding runs in Python; the folded users are checkpointed so the hot-key
+    # count and the join read them instead of folding twice.
     users = folded(user_ref.select("user_id", *USER_KEY_COLS), USER_KEY_COLS).select(
         "user_id", *[F.col(f"_f_{c}").alias(f"_g_{c}") for c in USER_KEY_COLS]
-    )
+    ).checkpoint()
     pairs = [(f"_f_{v}", f"_g_{u}") for v, u in KEY_PAIRS]
     return salted_join(unmatched, users, pairs, "inner").select("page", "id", "user_id")
 
@@ -141,13 +143,23 @@ def one_edit_links(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
     one-deletion variant of the last name, then are verified with the exact
     edit distance; no pair outside a shared variant is ever compared.
     """
-    unmatched = unmatched_vendor(vendor, user_ref).where(F.col("lastname").isNotNull())
+    three = [("firstname", "firstname"), ("practice_location", "location"), ("specialty", "specialty")]
+    # Used three times below; checkpointed so the pages are parsed once.
+    unmatched = unmatched_vendor(vendor, user_ref).where(F.col("lastname").isNotNull()).checkpoint()
+    named_users = user_ref.where(F.col("lastname").isNotNull())
+    # Only rows whose other three parts occur on the other side can pair up;
+    # both sides are cut down by semi joins on distinct keys before the
+    # variants multiply them.
+    user_three = named_users.select("firstname", "location", "specialty").distinct()
+    vendor_three = unmatched.select("firstname", "practice_location", "specialty").distinct()
+    unmatched = salted_join(unmatched, user_three, three, "left_semi")
+    named_users = salted_join(named_users, vendor_three, [(b, a) for a, b in three], "left_semi")
     v = unmatched.select(
         "page", "pos", "id", "firstname", "practice_location", "specialty",
         F.col("lastname").alias("vendor_lastname"),
         F.explode(deletion_variants("lastname")).alias("_v"),
     ).select("*", F.col("_v.variant").alias("_variant"), F.col("_v.pos").alias("_vpos")).drop("_v")
-    u = user_ref.where(F.col("lastname").isNotNull()).select(
+    u = named_users.select(
         "user_id", "firstname", "location", "specialty",
         F.col("lastname").alias("user_lastname"),
         F.explode(deletion_variants("lastname")).alias("_w"),
@@ -255,16 +267,16 @@ def as_of_sweep(
     vk = vendor.groupBy(*VENDOR_KEY).agg(*flags("last_active_date"))
     uk = user_ref.groupBy(*USER_KEY_COLS).agg(*flags("user_last_active_date"))
     uk = uk.select(*USER_KEY_COLS, *[F.col(f"_a{i}").alias(f"_b{i}") for i in range(len(dates))])
-    both = salted_join(vk, uk, KEY_PAIRS, "inner", hot_rows=None)
+    # Every vendor key once (left join), so vendor totals and pair products
+    # come from one pass over the vendor side; user totals need every user key.
+    both = salted_join(vk, uk, KEY_PAIRS, "left", hot_rows=None)
     n = len(dates)
-    tv = vk.agg(*[F.sum(f"_a{i}").alias(f"v{i}") for i in range(n)])
-    tu = uk.agg(*[F.sum(f"_b{i}").alias(f"u{i}") for i in range(n)])
-    tb = both.agg(*[F.sum(F.col(f"_a{i}") * F.col(f"_b{i}")).alias(f"b{i}") for i in range(n)])
-    one = (
-        tv.withColumn("_one", F.lit(1))
-        .join(F.broadcast(tu.withColumn("_one", F.lit(1))), "_one")
-        .join(F.broadcast(tb.withColumn("_one", F.lit(1))), "_one")
+    tvb = both.agg(
+        *[F.sum(f"_a{i}").alias(f"v{i}") for i in range(n)],
+        *[F.sum(F.col(f"_a{i}") * F.col(f"_b{i}")).alias(f"b{i}") for i in range(n)],
     )
+    tu = uk.agg(*[F.sum(f"_b{i}").alias(f"u{i}") for i in range(n)])
+    one = tvb.withColumn("_one", F.lit(1)).join(F.broadcast(tu.withColumn("_one", F.lit(1))), "_one")
     stacked = ", ".join(
         f"DATE'{d.isoformat()}', v{i}, u{i}, b{i}" for i, d in enumerate(dates)
     )

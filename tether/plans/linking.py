@@ -20,7 +20,7 @@ from tether.operators.users import (
     user_reference,
 )
 from tether.plans.run import LinkRun
-from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path
+from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path, work_dir
 from tether.sinks.tables import append_vendor_user, create_vendor_user_table, export_json_lines
 from tether.sources.tables import read_landed
 
@@ -57,7 +57,9 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the vendor_user table's rules, per rule."""
     run = LinkRun.from_folder(spark, folder)
-    return metrics.constraint_check(run.enriched, run.inputs.users)
+    work_dir(spark)
+    # Checkpointed: the rule counts read the linked rows twice.
+    return metrics.constraint_check(run.enriched.checkpoint(), run.inputs.users)
 
 
 def export_enriched_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -93,9 +95,12 @@ def load_with_report(
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     table_path = table_path or scratch_path(spark, "vendor_user")
     run = LinkRun.from_folder(spark, folder)
-    violations = metrics.constraint_check(run.enriched, run.inputs.users).collect()
+    work_dir(spark)
+    # Checked and loaded from one written copy, so both see the same rows.
+    enriched = run.enriched.select(*ENRICHED_COLUMNS).checkpoint()
+    violations = metrics.constraint_check(enriched, run.inputs.users).collect()
     create_vendor_user_table(spark, table_path)
-    return append_vendor_user(run.enriched, table_path, load_time), violations
+    return append_vendor_user(enriched, table_path, load_time), violations
 
 
 def incremental_reconcile(
@@ -163,7 +168,7 @@ def run_job(
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     run = LinkRun.from_folder(spark, folder, as_of=as_of, days=days)
     run.materialize_vendor()
-    enriched = run.enriched.select(*ENRICHED_COLUMNS)
+    enriched = run.enriched.select(*ENRICHED_COLUMNS).checkpoint()
     violations = metrics.constraint_check(enriched, run.inputs.users).collect()
     table = os.path.join(out_dir, "vendor_user")
     create_vendor_user_table(spark, table)
