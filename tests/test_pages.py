@@ -107,8 +107,15 @@ def test_quarantine_reasons(spark):
     no_date = rec(4)
     del no_date["last_active_date"]
     vp = log(spark, [(0, 200, at(0), body(0, [rec(1), 5, rec(None), no_date, rec(5, date="2017-13-01"), rec("x")]))])
-    got = sorted((r["pos"], r["reason"]) for r in quarantine_reasons(page_envelopes(used_responses(vp))).collect())
-    assert got == [(1, "not_object"), (2, "id_missing"), (3, "date_missing"), (4, "date_unreadable"), (5, "id_missing")]
+    vp = vp.unionByName(log(spark, [(1, 200, at(1), None), (2, 200, at(2), "oops")]))
+    got = sorted(
+        (r["page"], -1 if r["pos"] is None else r["pos"], r["reason"])
+        for r in quarantine_reasons(used_responses(vp)).collect()
+    )
+    assert got == [
+        (0, 1, "not_object"), (0, 2, "id_missing"), (0, 3, "date_missing"), (0, 4, "date_unreadable"),
+        (0, 5, "id_missing"), (1, -1, "not_page"), (2, -1, "not_page"),
+    ]
 
 
 def test_field_audit_counts(spark):

@@ -58,7 +58,7 @@ def used_responses(vendor_page: DataFrame) -> DataFrame:
     )
 
 
-def page_envelopes(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def page_envelopes(used: DataFrame, carry: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
     """Decode each used body: page, fetched_at, total_pages and the raw records.
 
     A body that is not a JSON object holding a ``users`` array stops the job.
@@ -66,6 +66,14 @@ def page_envelopes(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """
     env = F.from_json("body", ENVELOPE_SCHEMA)
     decoded = used.select("page", "fetched_at", *carry, env.alias("env"))
+    if not strict:
+        return decoded.select(
+            "page",
+            "fetched_at",
+            *carry,
+            F.col("env.total_pages").try_cast("bigint").alias("total_pages"),
+            F.col("env.users").alias("users"),
+        )
     checked = decoded.where(
         require(
             F.col("env.users").isNotNull(),
@@ -194,13 +202,19 @@ def records_of_used(
     )
 
 
-def quarantine_reasons(envelopes: DataFrame) -> DataFrame:
+def quarantine_reasons(used: DataFrame) -> DataFrame:
     """Faulty records of used pages, with the first reason each would stop ingestion.
 
     Columns: page, pos, reason, raw.  Reasons in order: not_object, id_missing
-    (absent, null or not an integer), date_missing, date_unreadable.
+    (absent, null or not an integer), date_missing, date_unreadable.  A used
+    body that is not a page at all is set aside whole, as reason not_page
+    with a null pos and the body as raw.
     """
-    recs = raw_records(envelopes)
+    envelopes = page_envelopes(used, ("body",), strict=False)
+    not_pages = envelopes.where(F.col("users").isNull()).select(
+        "page", F.lit(None).cast("int").alias("pos"), F.lit("not_page").alias("reason"), F.col("body").alias("raw")
+    )
+    recs = raw_records(envelopes.where(F.col("users").isNotNull()))
     r = F.from_json("raw", RECORD_SCHEMA)
     is_object = F.json_object_keys("raw").isNotNull()
     reason = (
@@ -209,10 +223,8 @@ def quarantine_reasons(envelopes: DataFrame) -> DataFrame:
         .when(r["last_active_date"].isNull(), F.lit("date_missing"))
         .when(parse_ymd(r["last_active_date"]).isNull(), F.lit("date_unreadable"))
     )
-    return (
-        recs.select("page", "pos", reason.alias("reason"), "raw")
-        .where(F.col("reason").isNotNull())
-    )
+    faulty = recs.select("page", "pos", reason.alias("reason"), "raw").where(F.col("reason").isNotNull())
+    return faulty.unionByName(not_pages)
 
 
 def lenient_vendor_records(
