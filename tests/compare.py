@@ -32,15 +32,24 @@ def _norm(v):
     return v
 
 
-def normalized(rows):
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _json(v):
+    import json
+
+    return None if v is None else tuple(json.loads(v).items())
+
+
+def normalized(rows, json_cols=()):
+    return Counter(
+        tuple(_json(v) if i in json_cols else _norm(v) for i, v in enumerate(r)) for r in rows
+    )
 
 
 def assert_same(spark_df, folder: Path, sql: str):
     cols, expected = duck_rows(folder, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = normalized(tuple(r) for r in spark_df.collect())
-    want = normalized(expected)
+    json_cols = {i for i, c in enumerate(cols) if c == "json"}
+    got = normalized((tuple(r) for r in spark_df.collect()), json_cols)
+    want = normalized(expected, json_cols)
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"

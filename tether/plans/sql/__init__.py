@@ -12,6 +12,14 @@ def vendor_records_sql() -> str:
     return (_HERE / "vendor_records.sql").read_text()
 
 
+# Streaming jobs end with the same result as these batch jobs.
+SAME_AS = {
+    "stream_ingest_vendor_pages": "ingest_vendor_pages",
+    "stream_link_vendor_records": "reconcile_vendor_users",
+    "stream_match_summary": "match_summary",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL; each file's {vendor_records} placeholder is the typed
     vendor records query."""
@@ -21,4 +29,6 @@ def oracle_queries() -> dict[str, str]:
         if f.stem == "vendor_records":
             continue
         out[f.stem] = f.read_text().replace("{vendor_records}", f"({vr})")
+    for stream, batch in SAME_AS.items():
+        out[stream] = out[batch]
     return out

@@ -1,11 +1,11 @@
 -- Typed vendor records of the used pages (earliest status-200 response per page).
 WITH used AS (
-  SELECT page, arg_min(body, fetched_at) AS body
+  SELECT page, arg_min(body, fetched_at) AS body, min(fetched_at) AS fetched_at
   FROM vendor_page WHERE status = 200 GROUP BY page
 ), recs AS (
-  SELECT page, unnest(CAST(json_extract(body, '$.users') AS JSON[])) AS r FROM used
+  SELECT page, fetched_at, unnest(CAST(json_extract(body, '$.users') AS JSON[])) AS r FROM used
 ), typed AS (
-  SELECT page,
+  SELECT page, fetched_at,
          TRY_CAST(json_extract(r, '$.id') AS BIGINT) AS id,
          json_extract_string(r, '$.firstname') AS firstname,
          json_extract_string(r, '$.lastname') AS lastname,
@@ -17,5 +17,5 @@ WITH used AS (
   FROM recs
 )
 SELECT page, id, firstname, lastname, practice_location, specialty, user_type_classification,
-       last_active_date, last_active_date > DATE '2017-01-03' AS active
+       last_active_date, last_active_date > DATE '2017-01-03' AS active, fetched_at
 FROM typed
