@@ -56,3 +56,13 @@ def test_incremental_runs_cover_the_full_run(spark, data_root, scratch):
     part2 = linking.incremental_reconcile(spark, folder, since=dt.datetime(2017, 2, 2, 3))
     part1_only = part1.count() - part2.count()
     assert part1_only >= 0 and part1.count() == full.count()
+
+
+def test_run_job_reports_agree_with_jobs(spark, data_root, scratch):
+    folder = str(data_root / "sf0.01")
+    report = linking.run_job(spark, folder, scratch, load_time=dt.datetime(2017, 2, 3))
+    summary = linking.match_summary(spark, folder).first().asDict()
+    assert report["summary"] == summary
+    assert report["stages"]["enriched"] == summary["total_enriched"] == report["loaded_rows"]
+    assert len(report["sample"]) == 10 and set(report["violations"]) >= {"null_id", "repeated_id"}
+    assert spark.read.text(os.path.join(scratch, "vendor_user_json")).count() == summary["total_enriched"]
