@@ -138,3 +138,11 @@ def test_salted_anti_and_semi(spark):
     semi = salted_join(left, right, [("k", "j")], "left_semi")
     assert sorted(r["rid"] for r in anti.collect()) == [3]
     assert sorted(r["rid"] for r in semi.collect()) == [1, 2]
+
+
+def test_activity_filter_counts_null_as_inactive(spark):
+    from tether.operators.metrics import activity_filter
+
+    df = spark.createDataFrame([(True,), (False,), (None,)], "user_active boolean")
+    assert activity_filter(df, "user_active").count() == 1
+    assert activity_filter(df, "user_active", active=False).count() == 2

@@ -97,6 +97,12 @@ def matched_rows(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("user_id").isNotNull())
 
 
+def activity_filter(df: DataFrame, column: str = "active", active: bool = True) -> DataFrame:
+    """Rows whose flag is true (active) or not true (inactive: false or null)."""
+    flag = F.col(column).eqNullSafe(True)
+    return df.where(flag if active else ~flag)
+
+
 def sample_matches(enriched: DataFrame, n: int = 10) -> DataFrame:
     """The first n matched rows by id, user_id and JSON text, each as a JSON object.
 
