@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tether.functions.dates import activity_flag, parse_ymd, require
-from tether.settings import AS_OF, VENDOR_TEXT_FIELDS, WINDOW_DAYS, work_dir
+from tether.settings import AS_OF, VENDOR_TEXT_FIELDS, WINDOW_DAYS
 
 # The page envelope; records stay raw JSON text so that one faulty record
 # cannot hide the rest of its page.
@@ -65,9 +65,8 @@ def used_responses(vendor_page: DataFrame, max_broadcast_pages: int = MAX_BROADC
         .where(F.col("_n") > 1)
         .select("page", "_first")
     )
-    # Written once to the checkpoint folder, then measured and broadcast from there.
-    work_dir(vendor_page.sparkSession)
-    repeated = repeated.checkpoint()
+    # Measured first; the aggregate reads only page, status and fetched_at,
+    # so recomputing it for the broadcast is cheap next to moving bodies.
     if repeated.count() > max_broadcast_pages:
         return ok.groupBy("page").agg(
             F.min("fetched_at").alias("fetched_at"),
