@@ -41,45 +41,22 @@ VENDOR_COLUMNS = (
 ) + VENDOR_TEXT_FIELDS + ("last_active_date", "active")
 
 
-# Pages answered by more than one status-200 response are looked up in a
-# broadcast table when there are at most this many of them (about 16 bytes a
-# row); beyond it the earliest response is chosen by a shuffle of all bodies.
-MAX_BROADCAST_PAGES = 1_000_000
-
-
-def used_responses(vendor_page: DataFrame, max_broadcast_pages: int = MAX_BROADCAST_PAGES) -> DataFrame:
+def used_responses(vendor_page: DataFrame) -> DataFrame:
     """One row per page number with a status-200 response: the earliest one.
 
     Copies of a response share fetched_at, so ties pick identical bodies.
-    Most pages are answered once, so the bodies need not move: only (page,
-    fetched_at) pairs are shuffled to find the pages answered several times.
-    When those are few enough (a measured count, checked against
-    ``max_broadcast_pages``) they are broadcast, pages answered once keep
-    their response where it lies, and only the rows of repeated pages are
-    shuffled to pick one.  Otherwise bodies are aggregated per page.
+    One aggregation per page with map-side partial aggregation: each input
+    split sends at most one candidate body per page through the shuffle,
+    and the bodies are read once.
     """
-    ok = vendor_page.where(F.col("status") == 200)
-    repeated = (
-        ok.groupBy("page")
-        .agg(F.count("*").alias("_n"), F.min("fetched_at").alias("_first"))
-        .where(F.col("_n") > 1)
-        .select("page", "_first")
-    )
-    # Measured first; the aggregate reads only page, status and fetched_at,
-    # so recomputing it for the broadcast is cheap next to moving bodies.
-    if repeated.count() > max_broadcast_pages:
-        return ok.groupBy("page").agg(
+    return (
+        vendor_page.where(F.col("status") == 200)
+        .groupBy("page")
+        .agg(
             F.min("fetched_at").alias("fetched_at"),
             F.min_by("body", "fetched_at").alias("body"),
         )
-    flagged = ok.select("page", "fetched_at", "body").join(F.broadcast(repeated), "page", "left")
-    single = flagged.where(F.col("_first").isNull()).drop("_first")
-    earliest = (
-        flagged.where(F.col("fetched_at") == F.col("_first"))
-        .groupBy("page")
-        .agg(F.min("fetched_at").alias("fetched_at"), F.first("body").alias("body"))
     )
-    return single.unionByName(earliest)
 
 
 def page_envelopes(used: DataFrame, carry: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
