@@ -72,8 +72,8 @@ def salted_join(
     execution, which may cut a skewed left partition into pieces for all
     four join types.  It cannot split the right side of a left join, so for
     left and inner joins with ``split_right`` the right side's hot keys are
-    found first (more than ``hot_rows`` rows, at most ``max_hot_keys`` of
-    them, a bounded table that is broadcast).  Right rows of a hot key are
+    found first, in a job of their own (more than ``hot_rows`` rows, at most
+    ``max_hot_keys`` of them, a bounded table that is broadcast).  Right rows of a hot key are
     spread over buckets by a hash of ``right_id`` (deterministic, so a
     recomputed task places every row as before) and left rows of that key
     are replicated once per bucket.  Each pair meets in exactly one bucket.
@@ -93,10 +93,18 @@ def salted_join(
         return joined.drop(*rk_alias.values()) if how in ("left", "inner") else joined
 
     keys = list(rk_alias.values())
-    # At most max_hot_keys rows: a proven bound, safe to broadcast.
-    hot = F.broadcast(
-        hot_keys(r, keys, hot_rows, max_hot_keys).select("_h", _buckets(F.col("count"), hot_rows).alias("_s"))
-    )
+    # The hot keys are found first, in one aggregation job: at most
+    # max_hot_keys (hash, bucket count) pairs, a bounded summary.  With none
+    # (the usual case) the join is planned plainly; otherwise the pairs are
+    # broadcast, a proven size bound.
+    found = hot_keys(r, keys, hot_rows, max_hot_keys).select(
+        "_h", _buckets(F.col("count"), hot_rows).alias("_s")
+    ).collect()
+    if not found:
+        cond = [left[a].eqNullSafe(r[rk_alias[b]]) for a, b in pairs]
+        return left.join(r, cond, how).drop(*rk_alias.values())
+    spark = left.sparkSession
+    hot = F.broadcast(spark.createDataFrame([(row["_h"], row["_s"]) for row in found], "_h bigint, _s int"))
     lh = (
         left.withColumn("_h", key_hash(lk))
         .join(hot, "_h", "left")
