@@ -138,7 +138,12 @@ def top_vendor_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     keys = vendor.groupBy("firstname", "lastname", "practice_location", "specialty").agg(
         F.count("*").alias("vendor_rows"), F.min("id").alias("min_id")
     )
-    return review.top_k(keys, [F.desc("vendor_rows"), F.asc_nulls_last("min_id")], k).select(
+    # Equal counts and equal smallest ids (one id under two keys) fall back
+    # to the key text, so the ranking is always the same.
+    order = [F.desc("vendor_rows"), F.asc_nulls_last("min_id")] + [
+        F.asc_nulls_first(c) for c in ("firstname", "lastname", "practice_location", "specialty")
+    ]
+    return review.top_k(keys, order, k).select(
         "rank", "firstname", "lastname", "practice_location", "specialty", "vendor_rows", "min_id"
     )
 
