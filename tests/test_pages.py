@@ -169,3 +169,21 @@ def test_record_changes(spark):
     ])
     got = [(r["id"], r["versions"], r["changed_fields"]) for r in responses.record_changes(vendor_records(vp)).collect()]
     assert got == [(1, 2, "last_active_date")]
+
+
+def test_ingest_skipping_faulty_keeps_the_rest(spark, scratch):
+    import os
+
+    from tether.plans.responses import ingest_skipping_faulty
+
+    vp = log(spark, [
+        (0, 200, at(0), body(0, [rec(1), rec(2, date="2017-02-30"), 5])),
+        (1, 200, at(1), None),
+        (2, 200, at(2), body(2, [rec(3)])),
+    ])
+    folder = os.path.join(scratch, "landed")
+    vp.write.parquet(os.path.join(folder, "vendor_page.parquet"))
+    side = os.path.join(scratch, "quarantine")
+    kept = ingest_skipping_faulty(spark, folder, side)
+    assert sorted(r["id"] for r in kept.collect()) == [1, 3]
+    assert sorted(r["reason"] for r in spark.read.parquet(side).collect()) == ["date_unreadable", "not_object", "not_page"]

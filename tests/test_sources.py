@@ -58,3 +58,21 @@ def test_range_options():
         "partitionColumn": "id", "lowerBound": "0", "upperBound": "1000000",
         "numPartitions": "100", "fetchsize": "10000",
     }
+
+
+def test_resume_fetches_only_missing_pages(spark, scratch):
+    from tether.plans.responses import resume_fetch
+
+    site = os.path.join(scratch, "site")
+    recs = {n: [{"id": n, "firstname": "A", "lastname": "B", "practice_location": "x", "specialty": "s",
+                 "last_active_date": "2017-1-4"}] for n in range(1, 4)}
+    write_pages(site, recs)
+    landed = os.path.join(scratch, "landed")
+    url = "file://" + site + "/page_{page}.json"
+    # The first ingest stops after pages 0 and 1 (page 0 missing on the site).
+    land_pages(spark, {"url": url, "pages": "0,1", "retries": "1"}, landed)
+    fetched = resume_fetch(spark, landed, {"url": url, "retries": "1"})
+    assert fetched == 3
+    log = spark.read.parquet(landed)
+    got = sorted(r["id"] for r in vendor_records(log).collect())
+    assert got == [1, 2, 3]

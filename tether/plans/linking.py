@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path,
 from tether.sinks.tables import append_vendor_user, create_vendor_user_table, export_json_lines
 from tether.sources.tables import read_landed
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SINCE = datetime.datetime(2017, 2, 2, 3, 0, 0)
 
 
@@ -78,8 +81,7 @@ def load_vendor_user_table(
     """Check the table rules, then append the run's rows to vendor_user with a load time.
 
     Returns the rows the table holds for this load.  The rule counts are
-    computed first and returned in the ``violations`` attribute of the
-    function (see ``load_with_report`` for the pair).
+    computed first and logged; ``load_with_report`` returns them as well.
     """
     rows, _ = load_with_report(spark, folder, table_path, load_time)
     return rows
@@ -99,6 +101,7 @@ def load_with_report(
     # Checked and loaded from one written copy, so both see the same rows.
     enriched = run.enriched.select(*ENRICHED_COLUMNS).checkpoint()
     violations = metrics.constraint_check(enriched, run.inputs.users).collect()
+    log.info("vendor_user rule violations before load: %s", {r["rule"]: r["violations"] for r in violations})
     create_vendor_user_table(spark, table_path)
     return append_vendor_user(enriched, table_path, load_time), violations
 
@@ -156,6 +159,7 @@ def run_job(
     as_of: datetime.date = AS_OF,
     days: int = WINDOW_DAYS,
     load_time: datetime.datetime | None = None,
+    strict_dates: bool = False,
 ) -> dict:
     """The whole linking job over one folder of landed inputs.
 
@@ -163,13 +167,18 @@ def run_job(
     later action reads the same records), links them, checks the vendor_user
     rules, appends to ``out_dir/vendor_user``, exports JSON Lines to
     ``out_dir/vendor_user_json`` and returns the summary, stage counts, rule
-    counts and sample.
+    counts and sample.  A matched user without a last-active date stops the
+    run; with ``strict_dates`` any linkable user without one does, before
+    anything is read from the vendor.
     """
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     run = LinkRun.from_folder(spark, folder, as_of=as_of, days=days)
+    if strict_dates:
+        check_linkable_dates(run)
     run.materialize_vendor()
     enriched = run.enriched.select(*ENRICHED_COLUMNS).checkpoint()
     violations = metrics.constraint_check(enriched, run.inputs.users).collect()
+    log.info("vendor_user rule violations before load: %s", {r["rule"]: r["violations"] for r in violations})
     table = os.path.join(out_dir, "vendor_user")
     create_vendor_user_table(spark, table)
     loaded = append_vendor_user(enriched, table, load_time)
