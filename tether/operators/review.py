@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tether.functions.dates import activity_flag, cutoff_date
 from tether.functions.text import deletion_variants, fold_text
-from tether.operators.link import key_level_link, no_undated_matches, salted_join, user_key_counts
+from tether.operators.link import key_level_link, no_undated_matches, salted_join, user_key_counts, vendor_match_counts
 from tether.settings import KEY_PAIRS, VENDOR_KEY
 
 USER_KEY_COLS = ("firstname", "lastname", "location", "specialty")
@@ -36,8 +36,8 @@ def unmatched_users(user_ref: DataFrame, vendor: DataFrame) -> DataFrame:
     return anti.select(F.col("user_id").alias("id"), "practice_id", "location")
 
 
-def multi_match(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
-    """Vendor ids whose rows match at least two distinct users.
+def multi_match(vendor: DataFrame, user_ref: DataFrame, at_least: int = 2) -> DataFrame:
+    """Vendor ids whose rows match at least ``at_least`` distinct users.
 
     A user has one key, so the distinct users of an id are the sum of the
     user counts of its distinct keys: no pair is materialised.
@@ -54,7 +54,7 @@ def multi_match(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
             F.min("lo").alias("min_user_id"),
             F.max("hi").alias("max_user_id"),
         )
-        .where(F.col("matched_users") >= 2)
+        .where(F.col("matched_users") >= at_least)
     )
 
 
@@ -225,27 +225,63 @@ def practice_coverage(user_ref: DataFrame, vendor: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_targets(enriched: DataFrame, vendor: DataFrame) -> DataFrame:
-    """Vendor ids taking more than one vendor_user row."""
-    rows = enriched.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.count("*").alias("rows"), F.countDistinct("user_id").alias("distinct_users")
+def duplicate_targets(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
+    """Vendor ids taking more than one vendor_user row, without materialising pairs.
+
+    An id's rows are the sum over its vendor rows of max(k, 1), k being the
+    users of the row's key; its distinct users are the sum of the user
+    counts of its distinct keys (a user has one key).
+    """
+    counted = vendor_match_counts(vendor.where(F.col("id").isNotNull()), user_ref)
+    rows = counted.groupBy("id").agg(
+        F.sum(F.greatest(F.col("matches"), F.lit(1))).cast("bigint").alias("rows"),
+        F.count("*").alias("_occ"),
     )
-    occurrences = vendor.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("_occ"))
+    users = multi_match(vendor, user_ref, at_least=1).select("id", F.col("matched_users").alias("distinct_users"))
     return (
         rows.where(F.col("rows") > 1)
-        .join(occurrences, "id", "left")
-        .select("id", "rows", "distinct_users", (F.coalesce("_occ", F.lit(0)) > 1).alias("from_repeats"))
+        .join(users, "id", "left")
+        .select(
+            "id",
+            "rows",
+            F.coalesce("distinct_users", F.lit(0)).cast("bigint").alias("distinct_users"),
+            (F.col("_occ") > 1).alias("from_repeats"),
+        )
+    )
+
+
+def _first_users(user_ref: DataFrame, n: int) -> DataFrame:
+    """The n smallest user ids of every user key (rank limited map-side)."""
+    w = Window.partitionBy(*USER_KEY_COLS).orderBy("user_id")
+    return (
+        user_ref.select(*USER_KEY_COLS, "user_id")
+        .withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= n)
+        .drop("_r")
     )
 
 
-def stratified_sample(enriched: DataFrame, per_group: int = 3) -> DataFrame:
+def stratified_sample(vendor: DataFrame, user_ref: DataFrame, per_group: int = 3) -> DataFrame:
     """The ``per_group`` smallest (id, user_id) matched pairs of every vendor specialty.
 
-    Spark applies the rank limit inside each map task before the shuffle, so
-    a large specialty sends at most ``per_group`` rows per task.
+    The smallest pairs of a specialty can only involve its ``per_group``
+    smallest matched vendor ids, each with the ``per_group`` smallest users
+    of its keys, so only those candidates are paired; every rank limit is
+    applied inside each map task before its shuffle.
     """
-    triples = enriched.where(F.col("user_id").isNotNull()).select("specialty", "id", "user_id").distinct()
-    w = Window.partitionBy("specialty").orderBy("id", "user_id")
+    matched = vendor_match_counts(vendor, user_ref).where(F.col("matches") > 0)
+    ids = matched.select("specialty", "id").distinct()
+    w_ids = Window.partitionBy("specialty").orderBy(F.asc_nulls_last("id"))
+    first_ids = ids.withColumn("_r", F.row_number().over(w_ids)).where(F.col("_r") <= per_group).drop("_r")
+    rows = matched.join(
+        first_ids,
+        [matched["id"].eqNullSafe(first_ids["id"]), matched["specialty"].eqNullSafe(first_ids["specialty"])],
+        "left_semi",
+    )
+    keyed = rows.select("id", *VENDOR_KEY).distinct()
+    pairs = salted_join(keyed, _first_users(user_ref, per_group), KEY_PAIRS, "inner", hot_rows=None)
+    triples = pairs.select("specialty", "id", "user_id").distinct()
+    w = Window.partitionBy("specialty").orderBy(F.asc_nulls_last("id"), "user_id")
     return (
         triples.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= per_group)

@@ -157,12 +157,13 @@ def practice_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_target_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor ids that would take more than one vendor_user row."""
     run = LinkRun.from_folder(spark, folder)
-    return review.duplicate_targets(run.enriched, run.vendor)
+    return review.duplicate_targets(run.vendor, run.user_ref)
 
 
 def stratified_match_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Three matched pairs from every vendor specialty."""
-    return review.stratified_sample(LinkRun.from_folder(spark, folder).enriched)
+    run = LinkRun.from_folder(spark, folder)
+    return review.stratified_sample(run.vendor, run.user_ref)
 
 
 SWEEP_START = datetime.date(2016, 11, 3)

@@ -5,6 +5,6 @@ WITH linkable AS (
     ON v.firstname IS NOT DISTINCT FROM u.firstname AND v.lastname IS NOT DISTINCT FROM u.lastname
    AND v.practice_location IS NOT DISTINCT FROM u.location AND v.specialty IS NOT DISTINCT FROM u.specialty
 ), r AS (
-  SELECT specialty, CAST(row_number() OVER (PARTITION BY specialty ORDER BY id, user_id) AS INTEGER) AS rank, id, user_id FROM t
+  SELECT specialty, CAST(row_number() OVER (PARTITION BY specialty ORDER BY id ASC NULLS LAST, user_id) AS INTEGER) AS rank, id, user_id FROM t
 )
 SELECT specialty, rank, id, user_id FROM r WHERE rank <= 3
