@@ -82,13 +82,17 @@ def approx_heavy_locations(
 def sampled_match_rate(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
     """Match rate over a Bernoulli sample of vendor rows.
 
-    Each row enters with probability f = min(1, max(0.01, 2000 / n)); a
-    sampled row is matched when its key is among the distinct user keys.
+    Each row enters with probability f = min(1, max(0.01, 2000 / n)),
+    drawn from a hash of the row's identity; a sampled row is matched when
+    its key is among the distinct user keys.
     """
     run = LinkRun.from_folder(spark, folder)
     n = run.vendor.count()
     f = min(1.0, max(0.01, 2000 / n)) if n else 1.0
-    sample = run.vendor.sample(withReplacement=False, fraction=f, seed=seed)
+    # A row's draw is a hash of its identity (page and position) and the
+    # seed, so a recomputed task draws exactly the same rows.
+    draw = F.pmod(F.xxhash64("page", "pos", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = run.vendor.where(draw < F.lit(f))
     keys = distinct_user_keys(run.user_ref).withColumn("_hit", F.lit(True))
     flagged = salted_join(sample, keys, KEY_PAIRS, "left", split_right=False)
     return flagged.agg(
