@@ -9,7 +9,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tether.operators import responses
 from tether.operators.pages import (

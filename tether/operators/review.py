@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tether.functions.dates import activity_flag, cutoff_date
 from tether.functions.text import deletion_variants, fold_text
-from tether.operators.link import key_level_link, no_undated_matches, salted_join, user_key_counts, vendor_match_counts
+from tether.operators.link import key_level_link, no_undated_matches, salted_join, vendor_match_counts
 from tether.settings import KEY_PAIRS, VENDOR_KEY
 
 USER_KEY_COLS = ("firstname", "lastname", "location", "specialty")

@@ -18,7 +18,6 @@ from tether.operators.users import (
     orphan_users as find_orphan_users,
     undated_linkable_users,
     user_activity,
-    user_reference,
 )
 from tether.plans.run import LinkRun
 from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path, work_dir
