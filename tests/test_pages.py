@@ -185,4 +185,7 @@ def test_ingest_skipping_faulty_keeps_the_rest(spark, scratch):
     side = os.path.join(scratch, "quarantine")
     kept = ingest_skipping_faulty(spark, folder, side)
     assert sorted(r["id"] for r in kept.collect()) == [1, 3]
-    assert sorted(r["reason"] for r in spark.read.parquet(side).collect()) == ["date_unreadable", "not_object", "not_page"]
+    from tether.sinks.versions import latest_version
+
+    quarantined = spark.read.parquet(latest_version(spark, side))
+    assert sorted(r["reason"] for r in quarantined.collect()) == ["date_unreadable", "not_object", "not_page"]

@@ -31,8 +31,9 @@ def test_export_lines_parse_with_sorted_keys(spark, data_root, scratch):
     for text in lines[:50]:
         keys = list(json.loads(text))
         assert keys == sorted(keys) and len(keys) == 11
-    linking.export_enriched_json(spark, folder, out)
-    assert spark.read.text(out).count() == len(lines)
+    again = linking.export_enriched_json(spark, folder, out)
+    assert again.count() == len(lines)
+    assert len([n for n in os.listdir(out) if n.startswith("v-")]) == 2
 
 
 def test_vendor_record_merge_is_idempotent(spark, data_root, scratch):
@@ -65,4 +66,6 @@ def test_run_job_reports_agree_with_jobs(spark, data_root, scratch):
     assert report["summary"] == summary
     assert report["stages"]["enriched"] == summary["total_enriched"] == report["loaded_rows"]
     assert len(report["sample"]) == 10 and set(report["violations"]) >= {"null_id", "repeated_id"}
-    assert spark.read.text(os.path.join(scratch, "vendor_user_json")).count() == summary["total_enriched"]
+    from tether.sinks.tables import read_json_export
+
+    assert read_json_export(spark, os.path.join(scratch, "vendor_user_json")).count() == summary["total_enriched"]

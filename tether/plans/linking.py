@@ -21,7 +21,7 @@ from tether.operators.users import (
 )
 from tether.plans.run import LinkRun
 from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path, work_dir
-from tether.sinks.tables import append_vendor_user, create_vendor_user_table, export_json_lines
+from tether.sinks.tables import append_vendor_user, create_vendor_user_table, export_json_lines, read_json_export
 from tether.sources.tables import read_landed
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def export_enriched_json(spark: SparkSession, folder: str, out: str | None = Non
     """Write every enriched row as a JSON line to ``out`` and return the lines read back."""
     out = out or scratch_path(spark, "vendor_user_json")
     export_json_lines(LinkRun.from_folder(spark, folder).enriched, out)
-    return spark.read.text(out).withColumnRenamed("value", "json")
+    return read_json_export(spark, out)
 
 
 def load_vendor_user_table(
@@ -164,8 +164,8 @@ def run_job(
 
     Ingests the vendor pages once (written to the checkpoint folder so every
     later action reads the same records), links them, checks the vendor_user
-    rules, appends to ``out_dir/vendor_user``, exports JSON Lines to
-    ``out_dir/vendor_user_json`` and returns the summary, stage counts, rule
+    rules, appends to ``out_dir/vendor_user``, exports JSON Lines to a new
+    version under ``out_dir/vendor_user_json`` and returns the summary, stage counts, rule
     counts and sample.  A matched user without a last-active date stops the
     run; with ``strict_dates`` any linkable user without one does, before
     anything is read from the vendor.

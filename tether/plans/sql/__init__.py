@@ -20,7 +20,7 @@ SAME_AS = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def stated_results() -> dict[str, str]:
     """Job name -> SQL; each file's {vendor_records} placeholder is the typed
     vendor records query."""
     vr = vendor_records_sql()
