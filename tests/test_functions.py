@@ -108,6 +108,7 @@ def test_duration_label_matches_python_rule(spark):
 def test_rows_to_json_sorted_camel_keys_and_nulls(spark):
     import json
 
+    # A made-up record.
     df = spark.createDataFrame(
         [(7, "Zoë", None, dt.date(2017, 1, 4), True, None)],
         "id bigint, firstname string, practice_location string, last_active_date date, active boolean, user_id bigint",

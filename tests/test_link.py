@@ -13,6 +13,7 @@ from tether.operators.users import join_practices, user_reference
 
 D = dt.date
 
+# People, practices and vendor rows below are made up for the test.
 PRACTICES = [(1, "north"), (2, "south"), (3, None)]
 USERS = [
     (0, 1, "Ana", "Diaz", "cardio", dt.datetime(2017, 1, 4, 8, 0)),

@@ -1,6 +1,6 @@
 """Command line: run the whole linking job over a folder of landed tables.
 
-    python -m tether --input /data/landed --output /data/out [--as-of 2017-02-02] [--days 30]
+    python -m tether --input /data/landed --output /data/out [--as-of 2017-02-02] [--days 30] [--ui]
 
 Prints the run's report (summary, stage counts, rule counts, sample) as JSON.
 """
@@ -23,8 +23,13 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--output", required=True, help="folder for vendor_user and its JSON Lines export")
     parser.add_argument("--as-of", default=AS_OF.isoformat(), help="as-of date of the activity rule")
     parser.add_argument("--days", type=int, default=WINDOW_DAYS, help="activity window in days")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("tether").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("tether")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     report = run_job(
         spark, args.input, args.output, as_of=datetime.date.fromisoformat(args.as_of), days=args.days
     )
