@@ -147,3 +147,13 @@ def test_activity_filter_counts_null_as_inactive(spark):
     df = spark.createDataFrame([(True,), (False,), (None,)], "user_active boolean")
     assert activity_filter(df, "user_active").count() == 1
     assert activity_filter(df, "user_active", active=False).count() == 2
+
+
+def test_row_sharing_a_hot_key_hash_but_not_its_key_survives(spark):
+    """("a", null) and (null, "a") hash alike; only the first is a hot user key."""
+    left = spark.createDataFrame([("a", None, 1), (None, "a", 2)], "k1 string, k2 string, rid int")
+    right = spark.createDataFrame([("a", None, i) for i in range(50)], "j1 string, j2 string, user_id bigint")
+    got = salted_join(left, right, [("k1", "j1"), ("k2", "j2")], "left", hot_rows=5)
+    rows = got.collect()
+    assert sum(1 for r in rows if r["rid"] == 1) == 50
+    assert [(r["rid"], r["user_id"]) for r in rows if r["rid"] == 2] == [(2, None)]

@@ -9,7 +9,7 @@ Common names repeat heavily, and one key may hold a large share of either
 side.  A plain shuffle join would send all rows of such a key to one task.
 Adaptive execution splits skewed partitions of the vendor (left, preserved)
 side at run time; for the user side, which a left join cannot split,
-``salted_join`` first counts users per key hash, keeps the hot keys (a
+``salted_join`` first counts users per key, keeps the hot keys (a
 bounded, broadcast table) and spreads each over salt buckets: the users of a
 hot key by a deterministic hash of their id, the vendor rows of that key
 replicated once per bucket.  Each (vendor row, user) pair still meets in
@@ -22,28 +22,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tether.functions.dates import require
 from tether.settings import ENRICHED_COLUMNS, HOT_KEY_ROWS, KEY_PAIRS, MAX_HOT_KEYS
 
 
-def key_hash(cols: Sequence[str]) -> Column:
-    """A 64-bit hash of the key parts, used only to place rows; equal keys hash equally."""
-    return F.xxhash64(*[F.col(c) for c in cols])
-
-
 def hot_keys(df: DataFrame, cols: Sequence[str], hot_rows: int, max_keys: int) -> DataFrame:
-    """Key hashes holding more than ``hot_rows`` rows: at most ``max_keys`` of them.
+    """Keys (exact values, null a value of its own) holding more than
+    ``hot_rows`` rows: at most ``max_keys`` of them, with their row counts.
 
-    Counting runs on the 8-byte hash with map-side partial aggregation, so the
-    shuffle carries one small row per distinct key per input split.
+    Counted with map-side partial aggregation, so the shuffle carries one
+    row per distinct key per input split.
     """
     return (
-        df.select(key_hash(cols).alias("_h"))
-        .groupBy("_h")
+        df.groupBy(*cols)
         .count()
         .where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"), "_h")
+        .orderBy(F.desc("count"), *[F.asc_nulls_first(c) for c in cols])
         .limit(max_keys)
     )
 
@@ -94,44 +90,42 @@ def salted_join(
 
     keys = list(rk_alias.values())
     # The hot keys are found first, in one aggregation job: at most
-    # max_hot_keys (hash, bucket count) pairs, a bounded summary.  With none
-    # (the usual case) the join is planned plainly; otherwise the pairs are
-    # broadcast, a proven size bound.
+    # max_hot_keys keys with their bucket counts, a bounded summary.  With
+    # none (the usual case) the join is planned plainly; otherwise they are
+    # broadcast, a proven size bound.  Keys are kept exact, not hashed, so a
+    # row is only replicated when its own key has right rows.
     found = hot_keys(r, keys, hot_rows, max_hot_keys).select(
-        "_h", _buckets(F.col("count"), hot_rows).alias("_s")
+        *keys, _buckets(F.col("count"), hot_rows).alias("_s")
     ).collect()
     if not found:
         cond = [left[a].eqNullSafe(r[rk_alias[b]]) for a, b in pairs]
         return left.join(r, cond, how).drop(*rk_alias.values())
     spark = left.sparkSession
-    hot = F.broadcast(spark.createDataFrame([(row["_h"], row["_s"]) for row in found], "_h bigint, _s int"))
+    schema = r.select(*keys).schema.add("_s", IntegerType())
+    hot = spark.createDataFrame([tuple(row) for row in found], schema)
+    hot_l = F.broadcast(hot.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], "_s"))
+    lh = left.join(hot_l, [left[a].eqNullSafe(hot_l[f"_hk{i}"]) for i, a in enumerate(lk)], "left")
     lh = (
-        left.withColumn("_h", key_hash(lk))
-        .join(hot, "_h", "left")
+        lh.drop(*[f"_hk{i}" for i in range(len(keys))])
         .withColumn("_s", F.coalesce("_s", F.lit(1)))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
     )
-    rh = (
-        r.withColumn("_h", key_hash(keys))
-        .join(hot, "_h", "left")
-        .withColumn(
-            "_rsalt",
-            F.pmod(F.xxhash64(*[F.col(c) for c in right_id]), F.coalesce("_s", F.lit(1))).cast("int"),
-        )
-        .select(F.col("_h").alias("_rh"), "_rsalt", *r.columns)
+    hot_r = F.broadcast(hot.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.col("_s").alias("_rs")))
+    rh = r.join(hot_r, [r[k].eqNullSafe(hot_r[f"_hk{i}"]) for i, k in enumerate(keys)], "left")
+    rh = rh.select(
+        *r.columns,
+        F.pmod(F.xxhash64(*[F.col(c) for c in right_id]), F.coalesce("_rs", F.lit(1))).cast("int").alias("_rsalt"),
     )
     marker = "_right_row"
     rh = rh.withColumn(marker, F.lit(True))
-    cond = [lh["_h"] == rh["_rh"], lh["_salt"] == rh["_rsalt"]] + [
-        lh[a].eqNullSafe(rh[rk_alias[b]]) for a, b in pairs
-    ]
+    cond = [lh["_salt"] == rh["_rsalt"]] + [lh[a].eqNullSafe(rh[rk_alias[b]]) for a, b in pairs]
     joined = lh.join(rh, cond, how)
     if how == "left":
         # A left row replicated over a hot key has matches in some bucket
-        # (the key has more than hot_rows right rows); the null-extended
+        # (its own key has more than hot_rows right rows); the null-extended
         # copies from empty buckets are dropped.
         joined = joined.where(F.col(marker).isNotNull() | (F.col("_s") == 1))
-    return joined.drop("_h", "_s", "_salt", "_rh", "_rsalt", marker, *rk_alias.values())
+    return joined.drop("_s", "_salt", "_rsalt", marker, *rk_alias.values())
 
 
 def link_records(
