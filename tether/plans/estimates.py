@@ -15,8 +15,13 @@ from tether.settings import AS_OF, KEY_PAIRS
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_vendor_keys(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct people keys and ids on each side."""
+def approx_distinct_vendor_keys(spark: SparkSession, folder: str, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog estimates of distinct people keys and ids on each side.
+
+    rsd 0.015 gives HyperLogLog++ 8,192 registers, a relative standard error
+    of about 1.2%, so a 5% error bound lies more than four standard errors
+    away; finer settings multiply the aggregation buffer for little gain.
+    """
     run = LinkRun.from_folder(spark, folder)
     vendor = run.vendor.agg(
         F.lit("vendor").alias("side"),
