@@ -57,6 +57,7 @@ def salted_join(
     hot_rows: int | None = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     split_right: bool = True,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Null-safe equi-join of ``left`` and ``right`` on column pairs, hot right keys split.
 
@@ -75,6 +76,9 @@ def salted_join(
     are replicated once per bucket.  Each pair meets in exactly one bucket.
     Pass ``split_right=False`` when the right side holds one row per key,
     and ``hot_rows=None`` to leave all skew to adaptive execution.
+    ``strategy`` is a join hint for the right side ("merge", "shuffle_hash");
+    use it where Spark's size estimate cannot see a side's real size, as
+    after an explode.
     """
     lk = [a for a, _ in pairs]
     rk = [b for _, b in pairs]
@@ -83,6 +87,8 @@ def salted_join(
         *[F.col(b).alias(rk_alias[b]) for b in rk],
         *[c for c in right.columns if c not in rk_alias],
     )
+    if strategy:
+        r = r.hint(strategy)
     if hot_rows is None or not split_right or how not in ("left", "inner"):
         cond = [left[a].eqNullSafe(r[rk_alias[b]]) for a, b in pairs]
         joined = left.join(r, cond, how)

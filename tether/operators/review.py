@@ -165,7 +165,8 @@ def one_edit_links(vendor: DataFrame, user_ref: DataFrame) -> DataFrame:
         F.explode(deletion_variants("lastname")).alias("_w"),
     ).select("*", F.col("_w.variant").alias("_uvariant"), F.col("_w.pos").alias("_upos")).drop("_w")
     pairs = [("firstname", "firstname"), ("practice_location", "location"), ("specialty", "specialty"), ("_variant", "_uvariant")]
-    cand = salted_join(v, u, pairs, "inner", right_id=("user_id", "_upos"))
+    # Explodes hide the sides' real size from the planner: shuffle, never broadcast.
+    cand = salted_join(v, u, pairs, "inner", right_id=("user_id", "_upos"), strategy="merge")
     verified = cand.where(F.levenshtein("vendor_lastname", "user_lastname") == 1)
     return verified.select("page", "pos", "id", "user_id", "vendor_lastname", "user_lastname").dropDuplicates(
         ["page", "pos", "user_id"]
