@@ -104,13 +104,13 @@ def activity_filter(df: DataFrame, column: str = "active", active: bool = True)
 
 
 def sample_matches(enriched: DataFrame, n: int = 10) -> DataFrame:
-    """The first n matched rows by id, user_id and JSON text, each as a JSON object.
+    """The first n matched rows by id, user_id and JSON text (null ids last), each as a JSON object.
 
     A top-n report: Spark keeps n rows per task and merges them, never
     sorting the whole table.
     """
     m = matched_rows(enriched).select("id", "user_id", rows_to_json(ENRICHED_COLUMNS).alias("json"))
-    return m.orderBy("id", "user_id", "json").limit(n)
+    return m.orderBy(F.asc_nulls_last("id"), F.asc_nulls_last("user_id"), "json").limit(n)
 
 
 # Declared limits of the vendor_user table: text columns and their maximum length.
