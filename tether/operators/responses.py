@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tether.functions.durations import duration_label
-from tether.operators.pages import ENVELOPE_SCHEMA
 from tether.settings import VENDOR_TEXT_FIELDS
 
+TOTAL_PAGES_SCHEMA = T.StructType([T.StructField("total_pages", T.StringType())])
+
 VERSION_FIELDS = VENDOR_TEXT_FIELDS + ("last_active_date",)
 
 
@@ -37,7 +39,8 @@ def retry_stats(vendor_page: DataFrame) -> DataFrame:
 
 def advertised_last_page(vendor_page: DataFrame) -> DataFrame:
     """One row: the largest total_pages over all status-200 bodies (number or numeric text)."""
-    env = F.from_json("body", ENVELOPE_SCHEMA)
+    # Only total_pages is read; the records in each body are skipped.
+    env = F.from_json("body", TOTAL_PAGES_SCHEMA)
     return vendor_page.where(F.col("status") == 200).agg(
         F.max(env["total_pages"].try_cast("bigint")).alias("total_pages")
     )
