@@ -157,3 +157,23 @@ def test_row_sharing_a_hot_key_hash_but_not_its_key_survives(spark):
     rows = got.collect()
     assert sum(1 for r in rows if r["rid"] == 1) == 50
     assert [(r["rid"], r["user_id"]) for r in rows if r["rid"] == 2] == [(2, None)]
+
+
+def test_first_matches_equal_sample_of_all_pairs(spark):
+    from tether.operators.metrics import first_matches, sample_matches
+
+    practices, users, vendor = frames(spark)
+    # More users on one key and repeated vendor ids, so the cut at ten matters.
+    extra_users = spark.createDataFrame(
+        [(100 + i, 2, "Cy", "Fox", "neuro", dt.datetime(2017, 1, 20)) for i in range(12)], USER_DDL
+    )
+    extra_vendor = spark.createDataFrame(
+        [(3, i, 103, "Cy", "Fox", "south", "neuro", D(2017, 1, 9), True) for i in range(3)], VENDOR_DDL
+    ).withColumn("user_type_classification", F.lit(None).cast("string"))
+    all_users = users.unionByName(extra_users)
+    ref = user_reference(join_practices(all_users, practices))
+    v = vendor.unionByName(extra_vendor)
+    for n in (1, 3, 10, 40):
+        want = [tuple(r) for r in sample_matches(link_records(v, ref), n).collect()]
+        got = [tuple(r) for r in first_matches(v, ref, n).collect()]
+        assert got == want, n

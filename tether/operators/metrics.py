@@ -113,6 +113,35 @@ def sample_matches(enriched: DataFrame, n: int = 10) -> DataFrame:
     return m.orderBy(F.asc_nulls_last("id"), F.asc_nulls_last("user_id"), "json").limit(n)
 
 
+def first_matches(vendor: DataFrame, user_ref: DataFrame, n: int = 10) -> DataFrame:
+    """sample_matches without pairing every matched row.
+
+    Sorted by id (nulls last), then user_id, the first n pairs can only come
+    from the matched vendor rows with the n smallest ids (all rows tied at
+    the last of those ids included), each paired with the n smallest user
+    ids of its key.  Only those candidates are paired and rendered; rank
+    limits run inside each map task before their shuffles.
+    """
+    from pyspark.sql import Window
+
+    from tether.operators.link import no_undated_matches, salted_join, vendor_match_counts
+    from tether.settings import KEY_PAIRS
+
+    counted = vendor_match_counts(vendor, user_ref).where(F.col("matches") > 0).where(
+        no_undated_matches("undated_matches")
+    )
+    firsts = counted.select("id").orderBy(F.asc_nulls_last("id")).limit(n)
+    cut = firsts.agg(F.max("id").alias("_cut"), (F.count_if(F.col("id").isNull()) > 0).alias("_nulls"))
+    # A global aggregate is one row, so broadcasting it is bounded.
+    rows = counted.withColumn("_one", F.lit(1)).join(F.broadcast(cut.withColumn("_one", F.lit(1))), "_one").where(
+        (F.col("id") <= F.col("_cut")) | (F.col("_nulls") & F.col("id").isNull())
+    ).drop("_one", "_cut", "_nulls", "matches", "active_matches", "undated_matches")
+    w = Window.partitionBy("firstname", "lastname", "location", "specialty").orderBy("user_id")
+    users = user_ref.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+    pairs = salted_join(rows, users, KEY_PAIRS, "inner", hot_rows=None)
+    return sample_matches(pairs.select(*ENRICHED_COLUMNS), n)
+
+
 # Declared limits of the vendor_user table: text columns and their maximum length.
 TEXT_LIMITS = (
     ("firstname", 255),

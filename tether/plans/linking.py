@@ -47,7 +47,8 @@ def match_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The run's sample: the first ten matched rows as JSON."""
-    return metrics.sample_matches(LinkRun.from_folder(spark, folder).enriched)
+    run = LinkRun.from_folder(spark, folder)
+    return metrics.first_matches(run.vendor, run.user_ref)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
