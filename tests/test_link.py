@@ -177,3 +177,30 @@ def test_first_matches_equal_sample_of_all_pairs(spark):
         want = [tuple(r) for r in sample_matches(link_records(v, ref), n).collect()]
         got = [tuple(r) for r in first_matches(v, ref, n).collect()]
         assert got == want, n
+
+
+def test_rule_counts_without_pairs_equal_rule_counts_of_pairs(spark):
+    from tether.operators.metrics import constraint_check, constraint_check_by_counts
+
+    practices, users, vendor = frames(spark)
+    # Made-up rows breaking the rules: a huge id, long text, a repeated id.
+    odd_vendor = spark.createDataFrame(
+        [
+            (4, 0, 2**40, "Cy", "Fox", "south", "neuro", D(2017, 1, 9), True),
+            (4, 1, None, "Bo", "Ek", "north", "derm", D(2017, 1, 9), True),
+            (4, 2, 101, "Ana", "Diaz", "north", "x" * 60, D(2017, 1, 9), True),
+            (4, 3, 109, "L" * 300, "Diaz", "north", "cardio", D(2017, 1, 9), True),
+        ],
+        VENDOR_DDL,
+    ).withColumn("user_type_classification", F.lit("t" * 51))
+    v = vendor.unionByName(odd_vendor)
+    ref = user_reference(join_practices(users, practices))
+    # A linkable user unknown to the users table, and one with an id beyond 32 bits.
+    ghost = spark.createDataFrame(
+        [(3_000_000_000, 2, "Cy", "Fox", "neuro", dt.datetime(2017, 1, 20))], USER_DDL
+    )
+    ref = ref.unionByName(user_reference(join_practices(ghost, practices)))
+    got = {r["rule"]: r["violations"] for r in constraint_check_by_counts(v, ref, users).collect()}
+    want = {r["rule"]: r["violations"] for r in constraint_check(link_records(v, ref), users).collect()}
+    assert got == want
+    assert got["unknown_user_id"] > 0 and got["id_out_of_range"] > 0 and got["repeated_id"] > 0

@@ -165,8 +165,8 @@ def constraint_check(enriched: DataFrame, users: DataFrame) -> DataFrame:
 
     Ten rows, one per rule.  A row breaking several rules counts under each.
     One aggregation per id (partial, map-side) yields the row rules and the
-    rows whose id repeats; unknown user ids come from an anti join of the
-    distinct linked user ids against the users table.
+    rows whose id repeats; rows with an unknown user id come from row counts
+    per linked user id, anti-joined with the users table.
     """
     def out_of_range(c):
         return F.col(c).isNotNull() & ((F.col(c) < INT_MIN) | (F.col(c) > INT_MAX))
@@ -189,11 +189,63 @@ def constraint_check(enriched: DataFrame, users: DataFrame) -> DataFrame:
         ),
     )
     known = users.select(F.col("id").alias("_uid"))
-    linked = enriched.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    # Rows per linked user id (pre-aggregated), then those naming no user.
+    linked = enriched.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("_rows"))
     unknown = linked.join(known, linked["user_id"] == known["_uid"], "left_anti").agg(
-        F.count("*").alias("unknown_user_id")
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("unknown_user_id")
     )
     # Both sides are single-row aggregates.
     one_row = totals.withColumn("_one", F.lit(1)).join(F.broadcast(unknown.withColumn("_one", F.lit(1))), "_one")
     stacked = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in RULES)
     return one_row.selectExpr(f"stack({len(RULES)}, {stacked}) AS (rule, violations)")
+
+
+def constraint_check_by_counts(vendor: DataFrame, user_ref: DataFrame, users: DataFrame) -> DataFrame:
+    """constraint_check of the link of ``vendor`` and ``user_ref``, without pairing rows.
+
+    A vendor row matching k users yields max(k, 1) linked rows, so rules on
+    vendor columns count rows weighted by that; a user appears on as many
+    linked rows as there are vendor rows with its key, so rules on user ids
+    count users weighted by that.  Only per-row and per-key counts move.
+    """
+    from tether.operators.link import salted_join, vendor_match_counts
+    from tether.settings import KEY_PAIRS
+
+    def out_of_range(c):
+        return F.col(c).isNotNull() & ((F.col(c) < INT_MIN) | (F.col(c) > INT_MAX))
+
+    counted = vendor_match_counts(vendor, user_ref).withColumn("_w", F.greatest(F.col("matches"), F.lit(1)))
+
+    def weighted(cond):
+        return F.sum(F.when(cond, F.col("_w")).otherwise(F.lit(0)))
+
+    per_id = counted.groupBy("id").agg(
+        F.sum("_w").alias("_n"),
+        weighted(F.col("id").isNull()).alias("null_id"),
+        weighted(out_of_range("id")).alias("id_out_of_range"),
+        *[weighted(F.char_length(c) > n).alias(f"{c}_too_long") for c, n in TEXT_LIMITS],
+    )
+    vendor_side = per_id.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("null_id", "id_out_of_range")],
+        *[F.coalesce(F.sum(f"{c}_too_long"), F.lit(0)).alias(f"{c}_too_long") for c, _ in TEXT_LIMITS],
+        F.coalesce(F.sum(F.when(F.col("id").isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias(
+            "repeated_id"
+        ),
+    )
+    vendor_keys = vendor.groupBy(*[a for a, _ in KEY_PAIRS]).agg(F.count("*").alias("_rows"))
+    known = users.select(F.col("id").alias("_uid"))
+    flagged = user_ref.select(
+        "firstname", "lastname", "location", "specialty", "user_id",
+        out_of_range("user_id").alias("_far"),
+    ).join(known, F.col("user_id") == known["_uid"], "left").withColumn("_unknown", F.col("_uid").isNull())
+    per_user = salted_join(
+        flagged.drop("_uid"), vendor_keys, [(u, v) for v, u in KEY_PAIRS], "inner", split_right=False
+    )
+    user_side = per_user.agg(
+        F.coalesce(F.sum(F.when(F.col("_unknown"), F.col("_rows"))), F.lit(0)).alias("unknown_user_id"),
+        F.coalesce(F.sum(F.when(F.col("_far"), F.col("_rows"))), F.lit(0)).alias("user_id_out_of_range"),
+    )
+    # Both sides are single-row aggregates.
+    one_row = vendor_side.withColumn("_one", F.lit(1)).join(F.broadcast(user_side.withColumn("_one", F.lit(1))), "_one")
+    stacked = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in RULES)
+    return one_row.selectExpr(f"stack({len(RULES)}, {stacked}) AS (rule, violations)")

@@ -60,9 +60,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the vendor_user table's rules, per rule."""
     run = LinkRun.from_folder(spark, folder)
-    work_dir(spark)
-    # Checkpointed: the rule counts read the linked rows twice.
-    return metrics.constraint_check(run.enriched.checkpoint(), run.inputs.users)
+    return metrics.constraint_check_by_counts(run.vendor, run.user_ref, run.inputs.users)
 
 
 def export_enriched_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
