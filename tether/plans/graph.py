@@ -9,7 +9,7 @@ from tether.operators.graph import connected_components
 from tether.operators.link import salted_join, user_key_counts
 from tether.operators.sketches import keyed_text
 from tether.plans.run import LinkRun
-from tether.settings import KEY_PAIRS, work_dir
+from tether.settings import KEY_PAIRS, work_dir, written
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +29,16 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
     vendor = run.vendor.where(F.col("id").isNotNull())
     linked = salted_join(vendor, keys, KEY_PAIRS, "inner", split_right=False)
-    edges = linked.select(F.col("id").alias("v"), "u").distinct()
-    vendors, key_labels = connected_components(edges)
+    pairs = written(linked.select(F.col("id").alias("v"), "u").distinct(), "id-keys")
+    # Ids of one key form a star around its smallest id, so keys need no nodes.
+    firsts = pairs.groupBy("u").agg(F.min("v").alias("a"))
+    found = connected_components(pairs.join(firsts, "u").select("a", F.col("v").alias("b")))
+    vendors = written(
+        pairs.select("v").distinct().join(found.withColumnRenamed("node", "v"), "v", "left")
+        .select("v", F.coalesce("component", "v").alias("label")),
+        "clusters",
+    )
+    key_labels = firsts.join(vendors.withColumnRenamed("v", "a"), "a").select("u", "label")
     sizes_v = vendors.groupBy("label").agg(F.count("*").alias("cluster_vendors"))
     users = key_labels.join(keys.select("u", "users"), "u").groupBy("label").agg(
         F.sum("users").cast("bigint").alias("cluster_users")

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The as-of date of the activity rule and its window: a date is active when it
 # falls after AS_OF minus WINDOW_DAYS (2017-01-03 itself is inactive).
@@ -82,3 +82,14 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under work_dir for one table or stream of one run."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under work_dir and read back.
+
+    Cuts the lineage: later jobs read the files instead of recomputing, also
+    after an executor is lost, and the planner knows the table's size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
