@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tether.llm.tables import free_names, table
+from tether.llm.tables import free_names, table, widened
 from tether.llm.words import blocks, mix, window_hashes, window_texts, words_of
 
 WINDOW = 13
@@ -164,7 +165,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, id: str = "doc_
         .agg(F.collect_list("hashes").alias(gone))
     )
     joined = docs.join(repeated.withColumnRenamed("id", "_of"), docs[id].cast("long") == F.col("_of"), "left").drop("_of")
-    schema = docs.schema.add(n_words, "long").add(n_removed, "long")
+    schema = widened(docs, (n_words, T.LongType()), (n_removed, T.LongType()))
     return joined.mapInArrow(_cut(window, text, gone, n_words, n_removed), schema)
 
 

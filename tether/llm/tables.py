@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +21,8 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
         taken.add(name.lower())
         out.append(name)
     return out
+
+
+def widened(df: DataFrame, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """The schema of ``df`` with further columns."""
+    return T.StructType([*df.schema, *(T.StructField(name, kind) for name, kind in fields)])
