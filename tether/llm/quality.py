@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 from tether.llm.tables import free_names, table, widened
 from tether.llm.words import blocks, words_of
 
-SAMPLE = 20_000  # documents to learn from, about, of each kind
+SAMPLE = 10_000  # documents to learn from, about, of each kind
 HIDDEN = 12
-STEPS = 1500
+STEPS = 1000
 
 _KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r\t", ".,;:", "!?", "'\"()-", "#$%&*+/<=>@[\\]^_`{|}~"]
 
@@ -52,7 +52,8 @@ class QualityModel:
 
     With class prior p, the risk of calling texts bad is that over unlabelled
     texts less p times that over the good ones; where this estimate falls below
-    zero the network is overfitting, and the step goes the other way.
+    zero the network is overfitting, and the step goes the other way.  The loss is
+    the sigmoid, which is bounded: a prior slightly off moves no decision.
     """
 
     def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 1):
@@ -68,10 +69,11 @@ class QualityModel:
         for step in range(1, STEPS + 1):
             hidden = np.tanh(x @ self.weights[0] + self.weights[1])
             z = (hidden @ self.weights[2] + self.weights[3])[:, 0]
-            bad_loss, slope = np.logaddexp(0, z), 1 / (1 + np.exp(-z))
-            rest = bad_loss[~from_good].mean() - prior * bad_loss[from_good].mean()
+            loss = 1 / (1 + np.exp(-z))  # of calling it bad; 1 - loss of calling it good
+            slope = loss * (1 - loss)
+            rest = loss[~from_good].mean() - prior * loss[from_good].mean()
             as_bad = np.where(from_good, -prior * slope / len(p), slope / len(u))
-            as_good = np.where(from_good, prior * (slope - 1) / len(p), 0)
+            as_good = np.where(from_good, -prior * slope / len(p), 0)
             dz = (as_good + as_bad if rest >= 0 else -as_bad)[:, None]
             dh = dz @ self.weights[2].T * (1 - hidden**2)
             grads = [x.T @ dh, dh.sum(0), hidden.T @ dz, dz.sum(0)]
