@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tether.llm.tables import free_names, table
-from tether.llm.words import U64, blocks, mix, words_of
+from tether.llm.words import U64, blocks, words_of
+from tether.settings import written
 
 EDITS = 0.2  # edited words, as a share of the item's words
 SHORTEST = 8  # items with fewer words tell too little and are not searched
@@ -188,5 +189,5 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def drop_leaking(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     (leaking,) = free_names(docs, "leaking")
-    found = benchmark_leaks(docs, items, id=id, text=text).select(F.col(id).alias(leaking)).distinct()
+    found = written(benchmark_leaks(docs, items, id=id, text=text).select(F.col(id).alias(leaking)).distinct(), "leaking")
     return docs.join(found, docs[id] == found[leaking], "left_anti")

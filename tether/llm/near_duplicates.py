@@ -310,5 +310,5 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without near duplicates of a document with a smaller id; rows without an id stay."""
     (copy_of,) = free_names(docs, "copy_of")
-    copies = near_duplicates(docs, width, percent, id, text).where("not kept").select(F.col(id).alias(copy_of))
+    copies = written(near_duplicates(docs, width, percent, id, text).where("not kept").select(F.col(id).alias(copy_of)), "copies")
     return docs.join(copies, docs[id].cast("long") == copies[copy_of], "left_anti")

@@ -142,6 +142,12 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
     return docs.mapInArrow(run, widened(docs, (score, T.DoubleType())))
 
 
+def drop_poor(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the documents that score below 0.5 after learning from all labels."""
+    scored = score_quality(docs, learn_quality(docs, labels, id=id, text=text), text)
+    return scored.where(F.col(scored.columns[-1]) >= 0.5).select(*docs.columns)
+
+
 def _held_out(id: str = "doc_id"):
     return F.crc32(F.col(id).cast("string")) % 3 == 1
 
