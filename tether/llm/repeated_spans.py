@@ -14,12 +14,30 @@ from tether.llm.tables import free_names, table, widened
 from tether.llm.words import blocks, mix, window_hashes, window_texts, words_of
 
 WINDOW = 13
+GRAM = 4
+BUCKETS = 32  # at least
 BUCKET_TEXT_BYTES = 24 << 20  # text whose windows one grouping task compares
 
 _BUCKETED = "bucket long, known boolean, ids binary, counts binary, hashes binary"
 _REPEATED = "id long, hashes binary"
 
 
+def _buckets(words: np.ndarray, width: int, buckets: int) -> np.ndarray:
+    """A bucket for each window, by the least hash among its runs of ``GRAM`` words.
+
+    Equal windows share that run, and neighbouring windows mostly do: a
+    document's windows reach few buckets, however many there are.
+    """
+    gram = min(GRAM, width)
+    least = window_hashes(words, gram)
+    left, step = width - gram, 1
+    while left:
+        step = min(step, left)
+        least = np.minimum(least[:-step], least[step:])
+        left, step = left - step, 2 * step
+    return (mix(least) % np.uint64(buckets)).astype(np.int64)
+
+
 def _runs(ids: np.ndarray, hashes: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Hashes with their documents, a run of equal ids stored once."""
     cut = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else np.zeros(0, int)
@@ -47,6 +65,7 @@ def _hash_windows(width: int, buckets: int):
                 continue
             ids = block["id"].to_numpy(zero_copy_only=False)[text]
             hashes = window_hashes(words.hashes, width)[at]
+            buckets_of = _buckets(words.hashes, width, buckets)[at]
             order = np.argsort(hashes, kind="stable")  # ids ascend, so the first of equals is the smallest
             h, i = hashes[order], ids[order]
             new = np.append(True, h[1:] != h[:-1])
@@ -54,10 +73,9 @@ def _hash_windows(width: int, buckets: int):
             rows = []
             if later.any():
                 back = np.sort(order[later])
-                rows.append(emit(int(mix(hashes[back[:1]])[0] % np.uint64(buckets)), True, ids[back], hashes[back]))
+                rows.append(emit(int(buckets_of[back[0]]), True, ids[back], hashes[back]))
             keep = np.sort(order[new])
-            h, i = hashes[keep], ids[keep]
-            bucket = (mix(h) % np.uint64(buckets)).astype(np.int64)
+            h, i, bucket = hashes[keep], ids[keep], buckets_of[keep]
             order = np.argsort(bucket, kind="stable")
             h, i, bucket = h[order], i[order], bucket[order]
             cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
@@ -156,7 +174,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, id: str = "doc_
     gone, n_words, n_removed = free_names(docs, "repeated_hashes", "n_words", "n_removed")
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, -(-size // BUCKET_TEXT_BYTES))
+    buckets = max(BUCKETS, -(-size // BUCKET_TEXT_BYTES))
     repeated = (
         source.mapInArrow(_hash_windows(window, buckets), _BUCKETED)
         .groupBy("bucket")
