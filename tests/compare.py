@@ -7,7 +7,7 @@ import math
 from collections import Counter
 from pathlib import Path
 
-TABLES = ("app_user", "user_practice", "vendor_page")
+TABLES = ("app_user", "user_practice", "vendor_page", "vendor_request", "vendor_user_load")
 
 
 def duck_rows(folder: Path, sql: str):

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tether.plans import linking, responses
+from tether.sinks.versions import replace_text
 
 
 def test_load_appends_and_returns_this_load(spark, data_root, scratch):
@@ -33,7 +34,7 @@ def test_export_lines_parse_with_sorted_keys(spark, data_root, scratch):
         assert keys == sorted(keys) and len(keys) == 11
     again = linking.export_enriched_json(spark, folder, out)
     assert again.count() == len(lines)
-    assert len([n for n in os.listdir(out) if n.startswith("v-")]) == 2
+    assert spark.read.text(out).count() == len(lines)  # a plain read finds the second export only
 
 
 def test_vendor_record_merge_is_idempotent(spark, data_root, scratch):
@@ -69,3 +70,15 @@ def test_run_job_reports_agree_with_jobs(spark, data_root, scratch):
     from tether.sinks.tables import read_json_export
 
     assert read_json_export(spark, os.path.join(scratch, "vendor_user_json")).count() == summary["total_enriched"]
+
+
+def test_export_replaces_the_earlier_one(spark, scratch):
+    path = os.path.join(scratch, "export")
+    for rows in (["a", "b"], ["c"]):
+        replace_text(spark.createDataFrame([(r,) for r in rows], "value string"), path)
+    assert [r["value"] for r in spark.read.text(path).collect()] == ["c"]
+
+
+def test_first_incremental_run_links_every_page(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    assert linking.run_incremental(spark, folder, scratch).count() == linking.reconcile_vendor_users(spark, folder).count()

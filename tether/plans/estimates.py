@@ -102,5 +102,5 @@ def sampled_match_rate(spark: SparkSession, folder: str, seed: int = 17) -> Data
     flagged = salted_join(sample, keys, KEY_PAIRS, "left", split_right=False)
     return flagged.agg(
         F.count("*").alias("sampled_rows"),
-        (F.count_if(F.col("_hit").isNotNull()) / F.count("*")).cast("double").alias("match_rate"),
+        F.try_divide(F.count_if(F.col("_hit").isNotNull()), F.count("*")).cast("double").alias("match_rate"),
     )

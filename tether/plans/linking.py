@@ -142,12 +142,15 @@ def user_date_guard(spark: SparkSession, folder: str) -> DataFrame:
     return undated_linkable_users(join_user_practices(users, read_landed(spark, folder, "user_practice")))
 
 
-def check_linkable_dates(run: LinkRun, limit: int = 20) -> None:
-    """Stop a run, naming up to ``limit`` users, when linkable users lack a date."""
-    bad = undated_linkable_users(run.joined).orderBy("id").limit(limit).collect()
-    if bad:
-        ids = ", ".join(str(r["id"]) for r in bad)
-        raise ValueError(f"linkable users without last_active_date (first {len(bad)}): {ids}")
+def check_linkable_dates(run: LinkRun) -> None:
+    """Stop a run when linkable users lack a date: the message names the first and a table of all."""
+    path = scratch_path(run.spark, "undated-users")
+    undated_linkable_users(run.joined).write.parquet(path)
+    bad = run.spark.read.parquet(path)
+    first = bad.orderBy("id").limit(20).collect()
+    if first:
+        ids = ", ".join(str(r["id"]) for r in first)
+        raise ValueError(f"{bad.count()} linkable users without last_active_date, listed in {path}: {ids}")
 
 
 def run_job(
@@ -157,7 +160,7 @@ def run_job(
     as_of: datetime.date = AS_OF,
     days: int = WINDOW_DAYS,
     load_time: datetime.datetime | None = None,
-    strict_dates: bool = False,
+    strict_dates: bool = True,
 ) -> dict:
     """The whole linking job over one folder of landed inputs.
 
@@ -165,9 +168,9 @@ def run_job(
     later action reads the same records), links them, checks the vendor_user
     rules, appends to ``out_dir/vendor_user``, exports JSON Lines to a new
     version under ``out_dir/vendor_user_json`` and returns the summary, stage counts, rule
-    counts and sample.  A matched user without a last-active date stops the
-    run; with ``strict_dates`` any linkable user without one does, before
-    anything is read from the vendor.
+    counts and sample.  A linkable user without a last-active date stops
+    the run before anything is read from the vendor; without ``strict_dates``
+    only a matched one does.
     """
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     run = LinkRun.from_folder(spark, folder, as_of=as_of, days=days)
@@ -216,17 +219,18 @@ def run_incremental(
     """Link the vendor pages landed after the previous run and append them to vendor_user.
 
     ``since`` defaults to the ``until`` recorded by the previous run in
-    ``out_dir/progress`` (or DEFAULT_SINCE on a first run).  Records since,
+    ``out_dir/progress``; a first run links every page.  Records since,
     the latest fetched_at used and the row count, so the next run starts
     where this one stopped.  Returns this load's rows.
     """
     from tether.sinks.records import last_until, record_progress
 
     progress = os.path.join(out_dir, "progress")
-    since = since or last_until(spark, progress) or DEFAULT_SINCE
+    since = since or last_until(spark, progress)
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     run = LinkRun.from_folder(spark, folder)
-    recent = run.vendor.where(F.col("fetched_at") > F.lit(since).cast("timestamp_ntz")).checkpoint()
+    recent = run.vendor if since is None else run.vendor.where(F.col("fetched_at") > F.lit(since).cast("timestamp_ntz"))
+    recent = recent.checkpoint()
     until = recent.agg(F.max("fetched_at").alias("u")).first()["u"] or since
     rows = link_records(recent, run.user_ref).select(*ENRICHED_COLUMNS)
     table = os.path.join(out_dir, "vendor_user")

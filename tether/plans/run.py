@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tether.operators.link import link_records
 from tether.operators.pages import vendor_records
 from tether.operators.users import join_practices, user_reference
-from tether.settings import AS_OF, WINDOW_DAYS
+from tether.settings import AS_OF, WINDOW_DAYS, work_dir
 from tether.sources.tables import Inputs, read_inputs
 
 
@@ -32,6 +32,7 @@ class LinkRun:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "LinkRun":
+        work_dir(spark)  # several reports checkpoint
         return cls(read_inputs(spark, folder), **kw)
 
     @property

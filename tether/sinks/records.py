@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tether.operators.responses import latest_state
+from tether.sinks.versions import exists
 
 
 def _snapshots(spark: SparkSession, path: str) -> list[int]:
@@ -54,11 +55,9 @@ PROGRESS_DDL = "since timestamp_ntz, until timestamp_ntz, rows bigint, load_time
 
 def last_until(spark: SparkSession, path: str) -> datetime.datetime | None:
     """Where the next incremental run starts: the latest ``until`` recorded."""
-    try:
-        row = spark.read.schema(PROGRESS_DDL).parquet(path).agg(F.max("until").alias("u")).first()
-    except Exception:
+    if not exists(spark, path):
         return None
-    return row["u"] if row else None
+    return spark.read.schema(PROGRESS_DDL).parquet(path).agg(F.max("until").alias("u")).first()["u"]
 
 
 def record_progress(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tether.functions.jsonrows import rows_to_json
 from tether.settings import ENRICHED_COLUMNS
-from tether.sinks.versions import latest_version, new_version_path
+from tether.sinks.versions import replace_text
 
 VENDOR_USER_SCHEMA = T.StructType(
     [
@@ -67,19 +67,11 @@ def append_vendor_user_jdbc(
 
 
 def export_json_lines(enriched: DataFrame, path: str) -> str:
-    """Write every enriched row as one JSON line; the export replaces earlier ones at ``path``.
-
-    Each export is a new version folder under ``path`` (earlier exports are
-    not deleted); ``read_json_export`` reads the newest.  Returns the folder.
-    """
-    target = new_version_path(path)
-    enriched.select(rows_to_json(ENRICHED_COLUMNS).alias("value")).write.mode("errorifexists").text(target)
-    return target
+    """Write every enriched row as one JSON line under ``path``, replacing an earlier export."""
+    replace_text(enriched.select(rows_to_json(ENRICHED_COLUMNS).alias("value")), path)
+    return path
 
 
 def read_json_export(spark: SparkSession, path: str) -> DataFrame:
-    """The newest export's lines, one ``json`` column."""
-    latest = latest_version(spark, path)
-    if latest is None:
-        raise FileNotFoundError(f"no complete export under {path}")
-    return spark.read.text(latest).withColumnRenamed("value", "json")
+    """The export's lines, one ``json`` column."""
+    return spark.read.text(path).withColumnRenamed("value", "json")

@@ -26,6 +26,7 @@ Options:
 from __future__ import annotations
 
 import datetime
+import http.client
 import json
 import sys
 import time
@@ -50,7 +51,7 @@ def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
             return status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (OSError, http.client.HTTPException, UnicodeDecodeError):  # also cut-off and unreadable answers
         return None, None
 
 
@@ -59,7 +60,7 @@ def fetch_with_retries(url: str, page: int, timeout: float, retries: int, backof
     wait = backoff
     for attempt in range(max(1, retries)):
         status, body = fetch(url.format(page=page), timeout)
-        yield (page, status, datetime.datetime.now(), body)
+        yield (page, status, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None), body)
         if status == 200:
             return
         if attempt + 1 < retries:
