@@ -33,9 +33,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     rows = pages.select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"), F.coalesce(html, F.lit("")).alias("html")).where("id is not null")
     rows = rows.withColumn("digest", base32_sha1(F.col("html")))
     kept = rows.groupBy("digest").agg(F.max("id").alias("kept"))
-    # Only rows that repeat need a partner, so the pages themselves are joined once, by id.
-    copies = rows.select("id", "digest").join(kept, "digest").where("id != kept").groupBy("id", "digest").agg(F.max("kept").alias("kept"))
-    rows = rows.join(copies, ["id", "digest"], "left")
+    # Only copies need a partner.  Written first, their list has a known size, and while it is
+    # small enough to broadcast the pages themselves are not shuffled.
+    same = F.xxhash64("digest").alias("same")
+    copies = rows.select("id", "digest").join(kept, "digest").where("id != kept").groupBy("id", same).agg(F.max("kept").alias("kept"))
+    rows = rows.withColumn("same", same).join(written(copies, "copies"), ["id", "same"], "left")
     is_copy = F.col("kept").isNotNull()
     block = F.when(is_copy, F.lit(_HTTP + BREAK)).otherwise(F.concat(F.lit(_HTTP + BREAK), "html"))
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20")
