@@ -9,8 +9,8 @@ Common names repeat heavily, and one key may hold a large share of either
 side.  A plain shuffle join would send all rows of such a key to one task.
 Adaptive execution splits skewed partitions of the vendor (left, preserved)
 side at run time; for the user side, which a left join cannot split,
-``salted_join`` first counts users per key, keeps the hot keys (a
-bounded, broadcast table) and spreads each over salt buckets: the users of a
+``salted_join`` first counts users per key, writes the hot keys as a small
+table and spreads each over salt buckets: the users of a
 hot key by a deterministic hash of their id, the vendor rows of that key
 replicated once per bucket.  Each (vendor row, user) pair still meets in
 exactly one bucket, so the result is exact.  Cold keys join as usual.
@@ -22,26 +22,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tether.functions.dates import require
-from tether.settings import ENRICHED_COLUMNS, HOT_KEY_ROWS, KEY_PAIRS, MAX_HOT_KEYS
+from tether.settings import ENRICHED_COLUMNS, HOT_KEY_ROWS, KEY_PAIRS, USER_KEY, written
 
 
-def hot_keys(df: DataFrame, cols: Sequence[str], hot_rows: int, max_keys: int) -> DataFrame:
-    """Keys (exact values, null a value of its own) holding more than
-    ``hot_rows`` rows: at most ``max_keys`` of them, with their row counts.
+def hot_keys(df: DataFrame, cols: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every key (exact values, null a value of its own) holding more than
+    ``hot_rows`` rows, with its row count, written once and read back.
 
     Counted with map-side partial aggregation, so the shuffle carries one
     row per distinct key per input split.
     """
-    return (
-        df.groupBy(*cols)
-        .count()
-        .where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"), *[F.asc_nulls_first(c) for c in cols])
-        .limit(max_keys)
-    )
+    return written(df.groupBy(*cols).count().where(F.col("count") > hot_rows), "hot-keys")
 
 
 def _buckets(n: Column, hot_rows: int) -> Column:
@@ -55,9 +48,9 @@ def salted_join(
     how: str = "left",
     right_id: Sequence[str] = ("user_id",),
     hot_rows: int | None = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
     split_right: bool = True,
     strategy: str | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Null-safe equi-join of ``left`` and ``right`` on column pairs, hot right keys split.
 
@@ -69,9 +62,9 @@ def salted_join(
     execution, which may cut a skewed left partition into pieces for all
     four join types.  It cannot split the right side of a left join, so for
     left and inner joins with ``split_right`` the right side's hot keys are
-    found first, in a job of their own (more than ``hot_rows`` rows, at most
-    ``max_hot_keys`` of them, a bounded table that is broadcast).  Right rows of a hot key are
-    spread over buckets by a hash of ``right_id`` (deterministic, so a
+    found first, in a job of their own (all keys of more than ``hot_rows``
+    rows), or taken from ``hot``, a ``hot_keys`` table of ``right`` that a
+    caller joining many times finds once.  Right rows of a hot key are spread over buckets by a hash of ``right_id`` (deterministic, so a
     recomputed task places every row as before) and left rows of that key
     are replicated once per bucket.  Each pair meets in exactly one bucket.
     Pass ``split_right=False`` when the right side holds one row per key,
@@ -95,28 +88,23 @@ def salted_join(
         return joined.drop(*rk_alias.values()) if how in ("left", "inner") else joined
 
     keys = list(rk_alias.values())
-    # The hot keys are found first, in one aggregation job: at most
-    # max_hot_keys keys with their bucket counts, a bounded summary.  With
-    # none (the usual case) the join is planned plainly; otherwise they are
-    # broadcast, a proven size bound.  Keys are kept exact, not hashed, so a
-    # row is only replicated when its own key has right rows.
-    found = hot_keys(r, keys, hot_rows, max_hot_keys).select(
-        *keys, _buckets(F.col("count"), hot_rows).alias("_s")
-    ).collect()
-    if not found:
+    # With no hot key (the usual case) the join is planned plainly.  Otherwise
+    # Spark picks how to join the table of hot keys by its written size.  Keys
+    # are kept exact, not hashed, so a row is only replicated when its own key
+    # has right rows.
+    hot = hot_keys(right, rk, hot_rows) if hot is None else hot
+    if hot.isEmpty():
         cond = [left[a].eqNullSafe(r[rk_alias[b]]) for a, b in pairs]
         return left.join(r, cond, how).drop(*rk_alias.values())
-    spark = left.sparkSession
-    schema = r.select(*keys).schema.add("_s", IntegerType())
-    hot = spark.createDataFrame([tuple(row) for row in found], schema)
-    hot_l = F.broadcast(hot.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], "_s"))
+    named = [F.col(b).alias(f"_hk{i}") for i, b in enumerate(rk)]
+    hot_l = hot.select(*named, _buckets(F.col("count"), hot_rows).alias("_s"))
     lh = left.join(hot_l, [left[a].eqNullSafe(hot_l[f"_hk{i}"]) for i, a in enumerate(lk)], "left")
     lh = (
         lh.drop(*[f"_hk{i}" for i in range(len(keys))])
         .withColumn("_s", F.coalesce("_s", F.lit(1)))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
     )
-    hot_r = F.broadcast(hot.select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], F.col("_s").alias("_rs")))
+    hot_r = hot.select(*named, _buckets(F.col("count"), hot_rows).alias("_rs"))
     rh = r.join(hot_r, [r[k].eqNullSafe(hot_r[f"_hk{i}"]) for i, k in enumerate(keys)], "left")
     rh = rh.select(
         *r.columns,
@@ -140,6 +128,7 @@ def link_records(
     keep: Sequence[str] = (),
     hot_rows: int | None = HOT_KEY_ROWS,
     user_keep: Sequence[str] = (),
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Enriched rows: every vendor row with each matching user's id, date and flag.
 
@@ -147,10 +136,11 @@ def link_records(
     tether.operators.users.user_reference.  A matched user without a
     last-active date stops the job, naming the user.  ``keep`` names extra
     vendor columns (such as page and pos) to carry along, ``user_keep``
-    extra user columns (null on unmatched rows).
+    extra user columns (null on unmatched rows), ``hot`` the users' hot keys
+    if already found (``hot_user_keys``).
     """
     u = user_ref.withColumn("_dated", F.col("user_last_active_date").isNotNull())
-    joined = salted_join(vendor, u, KEY_PAIRS, "left", hot_rows=hot_rows)
+    joined = salted_join(vendor, u, KEY_PAIRS, "left", hot_rows=hot_rows, hot=hot)
     # The check names a vendor column (page, never null) as well as user
     # columns.  Otherwise, once a later filter on user_id turns the link into
     # an inner join, Catalyst would push it into the user side and below the
@@ -168,6 +158,11 @@ def link_records(
     return checked.select(*keep, *ENRICHED_COLUMNS, *user_keep)
 
 
+def hot_user_keys(user_ref: DataFrame) -> DataFrame:
+    """The users' hot match keys, for links that meet the same users many times."""
+    return hot_keys(user_ref, USER_KEY)
+
+
 def user_key_counts(user_ref: DataFrame) -> DataFrame:
     """One row per user match key: users, active users and users without a date."""
     return user_ref.groupBy("firstname", "lastname", "location", "specialty").agg(

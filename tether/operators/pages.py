@@ -105,7 +105,7 @@ TYPED_ENVELOPE_SCHEMA = T.StructType(
 )
 
 
-def typed_records(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def typed_records(used: DataFrame, carry: tuple[str, ...] = (), keep_empty: bool = False) -> DataFrame:
     """One row per record of each used page: page, fetched_at, pos, r (typed struct).
 
     Most pages parse in one pass; a page whose records cannot all be typed in
@@ -115,7 +115,7 @@ def typed_records(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     evaluates each argument at most once, in order), so every body is parsed
     once and the check runs whenever the rows are counted.  The outer explode
     keeps Catalyst from adding a filter that would parse the body again; its
-    placeholder rows for empty pages are dropped.
+    placeholder rows for empty pages are dropped unless ``keep_empty``.
     """
     fast = F.from_json("body", TYPED_ENVELOPE_SCHEMA)["users"]
     slow = F.from_json("body", ENVELOPE_SCHEMA)["users"]
@@ -131,7 +131,7 @@ def typed_records(used: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         ),
     )
     exploded = used.select("page", "fetched_at", *carry, F.posexplode_outer(records).alias("pos", "r"))
-    return exploded.where(F.col("pos").isNotNull())
+    return exploded if keep_empty else exploded.where(F.col("pos").isNotNull())
 
 
 def raw_records(envelopes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -161,13 +161,15 @@ def records_of_used(
     as_of: datetime.date = AS_OF,
     days: int = WINDOW_DAYS,
     carry: tuple[str, ...] = (),
+    keep_empty: bool = False,
 ) -> DataFrame:
     """vendor_records for responses already chosen, one per page (page, fetched_at, body).
 
     Stateless, so a stream can apply it to the responses it accepts;
-    ``carry`` names extra columns of ``used`` kept on every record.
+    ``carry`` names extra columns of ``used`` kept on every record.  With
+    ``keep_empty`` a page without records gives one row whose pos is null.
     """
-    recs = typed_records(used, carry)
+    recs = typed_records(used, carry, keep_empty)
     typed = recs.select(
         "page",
         "pos",
@@ -180,7 +182,7 @@ def records_of_used(
     parsed = parse_ymd("date_text")
     checked = typed.where(
         require(
-            parsed.isNotNull(),
+            parsed.isNotNull() | F.col("pos").isNull(),
             F.concat(
                 F.lit("vendor record on page "),
                 F.col("page").cast("string"),

@@ -51,9 +51,6 @@ ENRICHED_COLUMNS = (
 # A match key is "hot" when more rows than this share it on one side; hot keys
 # are split over several join tasks (see tether.operators.link).
 HOT_KEY_ROWS = 100_000
-# At most this many hot keys are tracked; the table holding them is broadcast,
-# so this bounds its size.  Keys beyond it still join exactly, unsplit.
-MAX_HOT_KEYS = 2_000
 
 
 def work_dir(spark: SparkSession) -> str:
