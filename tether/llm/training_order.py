@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,21 +112,13 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, key: int =
 def read_training_order(spark: SparkSession, path: str, first: int = 0, size: int = SEQUENCE, id_bytes: int = 2) -> DataFrame:
     """Sequences from slot ``first`` on: [slot, shard, offset (bytes in the shard), ids_crc32]."""
     stride = size * id_bytes
-
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
-                data = content.as_buffer()
-                offset = np.arange(0, data.size, stride)
-                sums = [zlib.crc32(data[a : a + stride]) for a in offset.tolist()]
-                slot = shard * SHARD_SEQUENCES + offset // stride
-                columns = [slot, np.full(len(slot), shard), offset, np.array(sums, np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["slot", "shard", "offset", "ids_crc32"])
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    files = files.select(F.regexp_extract("path", r"shard=(\d+)/", 1).cast("long").alias("shard"), "content")
-    files = files.where((F.col("shard") >= first // SHARD_SEQUENCES) & (F.length("content") > 0))
-    return files.mapInArrow(records, "slot long, shard long, offset long, ids_crc32 long").where(F.col("slot") >= first)
+    record = lambda n: F.substring("content", n * stride + 1, F.lit(stride))
+    sums = F.transform(F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1), lambda n: F.crc32(record(n)))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
+    files = files.withColumn("shard", F.regexp_extract("path", r"shard=(\d+)/", 1).cast("long"))
+    records = files.where(F.col("shard") >= first // SHARD_SEQUENCES).select("shard", F.posexplode(sums).alias("n", "ids_crc32"))
+    slot = F.col("shard") * SHARD_SEQUENCES + F.col("n")
+    return records.select(slot.alias("slot"), "shard", (F.col("n").cast("long") * stride).alias("offset"), "ids_crc32").where(F.col("slot") >= first)
 
 
 def shuffled_sequences(spark: SparkSession, folder: str) -> DataFrame:
