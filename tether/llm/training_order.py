@@ -112,8 +112,9 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, key: int =
 def read_training_order(spark: SparkSession, path: str, first: int = 0, size: int = SEQUENCE, id_bytes: int = 2) -> DataFrame:
     """Sequences from slot ``first`` on: [slot, shard, offset (bytes in the shard), ids_crc32]."""
     stride = size * id_bytes
-    record = lambda n: F.substring("content", n * stride + 1, F.lit(stride))
-    sums = F.transform(F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1), lambda n: F.crc32(record(n)))
+    at = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
+    # A lambda that named the column would copy the whole file for each record.
+    sums = F.transform(F.array("content"), lambda data: F.transform(at, lambda n: F.crc32(F.substring(data, n * stride + 1, F.lit(stride)))))[0]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
     files = files.withColumn("shard", F.regexp_extract("path", r"shard=(\d+)/", 1).cast("long"))
     records = files.where(F.col("shard") >= first // SHARD_SEQUENCES).select("shard", F.posexplode(sums).alias("n", "ids_crc32"))
