@@ -117,3 +117,9 @@ def encoder(path: str) -> TokenEncoder:
     if path not in _encoders:
         _encoders[path] = TokenEncoder(path)
     return _encoders[path]
+
+
+def forget_encoders() -> None:
+    """Give back this process's cached words, for steps that follow the tokenising and need the memory."""
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()

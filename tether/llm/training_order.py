@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tether.llm.tables import table
-from tether.llm.tokens import END, encoder, word_bpe_file
+from tether.llm.tokens import END, encoder, forget_encoders, word_bpe_file
 from tether.llm.words import U64, blocks, mix
 from tether.settings import scratch_path, written
 
@@ -68,6 +68,7 @@ def _cut(tokenizer: str, size: int, kind: type, id_text: str):
 
 def _unpack(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()  # Spark reuses the processes that cut the texts
         for batch in batches:
             ids = [pa.Codec("zstd").decompress(x, length, asbytes=True) for x in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["shard"], batch["slot"], pa.array(ids, pa.binary())], ["shard", "slot", "ids"])
