@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,24 @@ def test_repeated_spans(docs, texts):
             assert got[i]["text"] == t
 
 
+def test_no_bucket_takes_most_of_the_repeated_windows(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "BUCKET_WINDOWS", 500)
+    draw = random.Random(5)
+    make = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    phrase = min((make(4) for _ in range(3000)), key=lambda w: repeated_spans.window_hashes(repeated_spans.words_of(pa.array([" ".join(w)])).hashes, 4)[0])
+    shared = " ".join(make(40))
+    rows = [(k, " ".join(make(9) + phrase + make(9))) for k in range(1000)] + [(k, shared) for k in range(1000, 1200)]
+    divisions = repeated_spans._divisions(spark.createDataFrame(rows, "id long, text string"), 13, 32)
+    blocks = [pa.RecordBatch.from_pylist([{"id": i, "text": t} for i, t in rows[k : k + 10]]) for k in range(0, len(rows), 10)]
+    out = [r for b in repeated_spans._hash_windows(13, divisions)(iter(blocks)) for r in b.to_pylist()]
+    assert len({r["bucket"] for r in out if r["known"]}) > 8
+    windows = {}
+    for r in out:
+        if not r["known"]:
+            windows[r["bucket"]] = windows.get(r["bucket"], 0) + len(r["hashes"]) // 8
+    assert sum(windows.values()) > 10_000 and max(windows.values()) < 1000
+
+
 def test_repeated_spans_digest(spark, data_root):
     folder = str(data_root / "sf0.001")
     row = repeated_spans.repeated_spans_digest(spark, folder).where("n_removed = 0").first()

@@ -17,8 +17,10 @@ WINDOW = 13
 GRAM = 4
 BUCKETS = 32  # at least
 BUCKET_TEXT_BYTES = 24 << 20  # text whose windows one grouping task compares
+BUCKET_WINDOWS = BUCKET_TEXT_BYTES // 4  # a bucket with more is divided
 
 _BUCKETED = "bucket long, known boolean, ids binary, counts binary, hashes binary"
+_COUNTED = "bucket long, windows long"
 _REPEATED = "id long, hashes binary"
 
 
@@ -45,13 +47,41 @@ def _runs(ids: np.ndarray, hashes: np.ndarray) -> tuple[bytes, bytes, bytes]:
     return ids[cut].tobytes(), counts.tobytes(), hashes.tobytes()
 
 
-def _hash_windows(width: int, buckets: int):
+def _count_windows(width: int, buckets: int):
+    """How many windows each bucket would get, those repeated inside a block counted once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for block in blocks(batches, "text"):
+            words = words_of(block["text"])
+            at, _ = window_texts(words, width)
+            if len(at):
+                once = np.unique(window_hashes(words.hashes, width)[at], return_index=True)[1]
+                counts += np.bincount(_buckets(words.hashes, width, buckets)[at[once]], minlength=buckets)
+        full = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array(counts[full])], ["bucket", "windows"])
+
+    return run
+
+
+def _divisions(source: DataFrame, width: int, buckets: int) -> np.ndarray:
+    """Into how many each bucket is divided: a frequent phrase can draw many different windows into one."""
+    counted = source.select("text").mapInArrow(_count_windows(width, buckets), _COUNTED).groupBy("bucket").agg(F.sum("windows").alias("windows"))
+    divisions = np.ones(buckets, np.int64)
+    for bucket, windows in counted.where(F.col("windows") > BUCKET_WINDOWS).collect():
+        divisions[bucket] = -(-windows // BUCKET_WINDOWS)
+    return divisions
+
+
+def _hash_windows(width: int, divisions: np.ndarray):
     """Per block of documents and bucket: each distinct window with its first document.
 
     Repeats inside the block are settled here, so a passage that a third of all
-    documents share reaches its bucket once per block only; windows found
-    repeated travel along as ``known``.
+    documents share reaches its bucket once per block only.  Windows found
+    repeated travel along as ``known``; they need no comparison, so a hash of
+    their first document spreads them over the buckets.
     """
+    buckets = len(divisions)
 
     def emit(bucket, known, ids, hashes):
         return (bucket, known, *_runs(ids, hashes))
@@ -66,6 +96,7 @@ def _hash_windows(width: int, buckets: int):
             ids = block["id"].to_numpy(zero_copy_only=False)[text]
             hashes = window_hashes(words.hashes, width)[at]
             buckets_of = _buckets(words.hashes, width, buckets)[at]
+            buckets_of += buckets * (hashes % divisions[buckets_of].astype(np.uint64)).astype(np.int64)
             order = np.argsort(hashes, kind="stable")  # ids ascend, so the first of equals is the smallest
             h, i = hashes[order], ids[order]
             new = np.append(True, h[1:] != h[:-1])
@@ -73,7 +104,8 @@ def _hash_windows(width: int, buckets: int):
             rows = []
             if later.any():
                 back = np.sort(order[later])
-                rows.append(emit(int(buckets_of[back[0]]), True, ids[back], hashes[back]))
+                spread = int(mix(ids[back[:1]])[0] % np.uint64(buckets))
+                rows.append(emit(spread, True, ids[back], hashes[back]))
             keep = np.sort(order[new])
             h, i, bucket = hashes[keep], ids[keep], buckets_of[keep]
             order = np.argsort(bucket, kind="stable")
@@ -176,7 +208,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, id: str = "doc_
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(BUCKETS, -(-size // BUCKET_TEXT_BYTES))
     repeated = (
-        source.mapInArrow(_hash_windows(window, buckets), _BUCKETED)
+        source.mapInArrow(_hash_windows(window, _divisions(source, window, buckets)), _BUCKETED)
         .groupBy("bucket")
         .applyInArrow(_repeated, _REPEATED)
         .groupBy("id")
