@@ -110,6 +110,32 @@ def test_near_duplicates(docs, texts, monkeypatch, part):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_pages_of_a_template_are_not_compared_all_with_all(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", 10)
+    real = near_duplicates._confirm
+
+    def told(width, percent):
+        confirm = real(width, percent)
+
+        def run(group):  # a loop for each text that a task gets, besides the links
+            loops = pa.table({"a": group["id"], "b": group["id"]})
+            return pa.concat_tables([confirm(group), loops])
+
+        return run
+
+    monkeypatch.setattr(near_duplicates, "_confirm", told)
+    draw = random.Random(9)
+    make = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    core = make(170)
+    pages = [core + make(30) for _ in range(300)]
+    pages += [p[:-2] + make(2) for p in pages[:20]]
+    texts = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "id long, text string")
+    groups = texts.select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+    edges = [(r["a"], r["b"]) for r in near_duplicates._confirmed_edges(texts, groups, 3, 85).collect()]
+    assert {(min(e), max(e)) for e in edges if e[0] != e[1]} == {(k, 300 + k) for k in range(20)}
+    assert sum(a == b for a, b in edges) < 2000
+
+
 def test_packing_round_trip(docs, texts):
     tokenizer = TokenEncoder(word_bpe_file()).tokenizer
     whole = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in texts}

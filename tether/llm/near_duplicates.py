@@ -22,10 +22,12 @@ NODE_DOCUMENTS = 1000  # a node up to this size is compared exhaustively
 DEEPER = 3  # further levels for larger nodes
 PART_DOCUMENTS = 1000  # a group beyond this is confirmed in parts
 GUIDES = 8  # documents of a large group that visit each of its parts
+SLOTS = 1 << 18  # counters that tell rare shingles from common ones
 SLACK = 0.15  # how far an estimated similarity may lie below the threshold
 
 _SIGNED = "id long, n long, key binary, values binary"
 _EDGES = "a long, b long"
+_RARE = "id long, linked long, other boolean, n long, shingle long, place long, brief boolean"
 
 
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
@@ -193,6 +195,91 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _count_shingles(width: int):
+    """How many documents hold the shingles of each slot."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for block in blocks(batches, "text"):
+            flat = np.concatenate(shingle_sets(words_of(block["text"], fold_case=True), width))
+            counts += np.bincount((flat % U64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        full = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array(counts[full])], ["slot", "held"])
+
+    return run
+
+
+def _rarest(width: int, percent: int, held: np.ndarray):
+    """Each document's rarest shingles, enough that similar documents share one.
+
+    All documents order their shingles alike, by ``held`` and hash.  Of n
+    shingles a similar document holds percent * n / 100 or more, and if it is
+    no smaller, 2 * percent * n / (100 + percent) or more; so one of the first
+    few is common to both, of even fewer (``brief``) for the smaller document.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            sets = shingle_sets(words_of(block["text"], fold_case=True), width)
+            n = np.array([len(s) for s in sets], np.int64)
+            first = np.where(n > 0, n + percent * n // -100 + 1, 0)
+            few = n + 2 * percent * n // -(100 + percent) + 1
+            rare = [s[np.lexsort((s, held[(s % U64(SLOTS)).astype(np.int64)]))[:k]] for s, k in zip(sets, first)]
+            row = np.repeat(np.arange(len(sets)), first)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(first) - first, first)
+            own = [block[c].take(pa.array(row)) for c in ("id", "linked", "other")]
+            columns = [*own, pa.array(n[row]), pa.array(np.concatenate(rare).view(np.int64)), pa.array(place), pa.array(place < few[row])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "linked", "other", "n", "shingle", "place", "brief"])
+
+    return run
+
+
+def _confirm_pairs(width: int, percent: int):
+    """Those pairs whose full shingle sets are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            one, two = (shingle_sets(words_of(block[c], fold_case=True), width) for c in ("text", "text_b"))
+            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, two)])
+            union = np.array([len(x) + len(y) for x, y in zip(one, two)]) - common
+            near = pa.array(100 * common >= percent * union)
+            yield pa.RecordBatch.from_arrays([block["a"].filter(near), block["b"].filter(near)], ["a", "b"])
+
+    return run
+
+
+def _links_of_others(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between differently ``linked`` documents of which one or both are ``other``.
+
+    An exact join on rare shingles finds the pairs that can be similar.
+    ``members`` has [id, linked, other, text].
+    """
+    held = np.zeros(SLOTS, np.int64)
+    counted = members.select("text").mapInArrow(_count_shingles(width), "slot long, held long").groupBy("slot").agg(F.sum("held").alias("held")).toArrow()
+    held[counted["slot"].to_numpy()] = counted["held"].to_numpy()
+    rare = written(members.mapInArrow(_rarest(width, percent, held), _RARE), "rare")
+    shared = rare.groupBy("shingle").agg(F.count("*").alias("size"), F.max("other").alias("wanted")).where("size > 1 and wanted")
+    # A shingle that many documents hold is dealt over several tasks.
+    rare = written(rare.join(shared.select("shingle", F.ceil(F.col("size") / PART_DOCUMENTS).cast("int").alias("parts")), "shingle"), "rare")
+    large = rare.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    small = rare.where("brief").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+
+    def meeting(large: DataFrame, small: DataFrame) -> DataFrame:
+        large = large.select("shingle", "part", F.col("id").alias("a"), F.col("linked").alias("la"), F.col("n").alias("na"), F.col("place").alias("pa"))
+        small = small.select("shingle", "part", F.col("id").alias("b"), F.col("linked").alias("lb"), F.col("n").alias("nb"), F.col("place").alias("pb"))
+        fits = (F.col("la") != F.col("lb")) & (F.struct("nb", "b") < F.struct("na", "a")) & (100 * F.col("nb") >= percent * F.col("na"))
+        return large.join(small, ["shingle", "part"]).where(fits)
+
+    pairs = meeting(large.where("other"), small).union(meeting(large.where("not other"), small.where("other")))
+    pairs = pairs.groupBy("a", "b", "na", "nb").agg(F.count("*").alias("common"), F.max("pa").alias("pa"), F.max("pb").alias("pb"))
+    # Beyond the last shared rare shingle, at most the rest of the smaller remainder is common.
+    most = F.col("common") + F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
+    pairs = written(pairs.where(100 * most >= percent * (F.col("na") + F.col("nb") - most)).select("a", "b"), "pairs")
+    texts = members.select("id", "text")
+    pairs = pairs.join(texts.withColumnRenamed("id", "a"), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
+    return written(pairs.mapInArrow(_confirm_pairs(width, percent), _EDGES), "links")
+
+
 def _candidate_edges(reps: DataFrame, threshold: float) -> DataFrame:
     """Spanning edges between documents that some tree node holds together and whose estimates are near."""
     count = reps.count()
@@ -230,9 +317,9 @@ def _confirmed_edges(texts: DataFrame, groups: DataFrame, width: int, percent: i
     """Links confirmed on full sets within each candidate group, as spanning edges.
 
     A group too large for one task is confirmed in parts.  A few members
-    visit every part and so connect the parts' components; documents then
-    outside the group's largest component visit every part too, so no link
-    between two components is missed.
+    visit every part and so connect the parts' components; for documents then
+    outside the group's largest component, a join on rare shingles finds the
+    links between two components that are still missed.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("parts", F.ceil(F.col("size") / PART_DOCUMENTS).cast("int"))
@@ -262,10 +349,12 @@ def _confirmed_edges(texts: DataFrame, groups: DataFrame, width: int, percent: i
     found = connected_components(links).withColumnRenamed("component", "linked")
     state = written(large.join(found, "node", "left").withColumn("linked", F.coalesce("linked", "node")), "state")
     main = state.groupBy("component", "linked").count().groupBy("component").agg(F.max_by("linked", "count").alias("main"))
-    others = state.join(main, "component").where("linked != main")
+    state = state.join(main, "component").withColumn("other", F.col("linked") != F.col("main"))
+    others = state.where("other")
     if others.isEmpty():
         return links
-    return links.union(confirm(large.select("component", "part", "node").union(visiting(others).select("component", "part", "node"))))
+    members = state.join(others.select("component").distinct(), "component", "left_semi").select(F.col("node").alias("id"), "linked", "other")
+    return links.union(_links_of_others(written(members.join(texts, "id"), "members"), width, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
