@@ -55,6 +55,15 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     assert len(found) == 6
 
 
+def test_licence_files_and_headers_are_compared_as_a_whole(spark):
+    texts = dict(license_scan.licence_texts())
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020, Some Holder\n\n{text}") for name, text in texts.items()]
+    files += [(f"{name}/src/a.c", "int x;") for name in texts]
+    files.append(("own/b.c", "/* made up */\n" + "".join(f"// {line}\n" for line in texts["ISC"].splitlines()) + "int x;"))
+    found = {r["path"]: r["licence"] for r in license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {f"{n}/{f}": n for n in texts for f in ("LICENSE", "src/a.c")} | {"own/b.c": "ISC"}
+
+
 def test_vector_links(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "CHUNK", 100)  # several tasks for each cell
     draw = np.random.RandomState(2)

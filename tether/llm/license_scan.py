@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +27,39 @@ NOTICES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
+# Comments before any code; each match begins where the last one ended.
+HEADER = r"""\G\s*(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\"{3}[\s\S]*?\"{3}|'{3}[\s\S]*?'{3}|(?://|#|--|;|%)[^\n]*)"""
+HOLDER = r"(?im)^\W*copyright\b[^\n]*\d{4}[^\n]*$"  # differs between copies of one licence
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """The standard licence texts by SPDX identifier."""
+    return [(f.stem, f.read_text("utf-8")) for f in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+
+
+def _can_reach(terms, parts: list, similar: float):
+    """Whether a line holds half of some notice's distinct terms."""
+    notices: dict[int, list[str]] = {}
+    for r in parts:
+        notices.setdefault(r["notice"], []).append(r["term"])
+    enough = F.lit(False)
+    for own in notices.values():
+        enough = enough | (F.size(F.array_intersect(terms, F.array(*[F.lit(t) for t in own]))) * 2 >= len(own))
+    return enough
+
 
 def _terms(text):
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
-def scan_licences(files: DataFrame, notices=NOTICES, similar: float = SIMILAR, path: str = "path", text: str = "text") -> DataFrame:
+def scan_licences(files: DataFrame, notices=NOTICES, texts=None, similar: float = SIMILAR, path: str = "path", text: str = "text") -> DataFrame:
     """The licence of every file: [path, licence, similarity, found_in].
 
-    Each line of a text (headers, or a licence file's own lines) is compared
-    with the notices by the cosine of their TF-IDF vectors, where a term's
+    Each line of a text is compared with the notices, and each licence file and
+    each header (the comments before any code) as a whole with the standard
+    licence ``texts``, by the cosine of their TF-IDF vectors, where a term's
     weight falls with the share of all files that hold it.  A file takes the
-    licence of its most similar line at ``similar`` or more.  Otherwise it
+    licence of its most similar line or whole at ``similar`` or more.  Otherwise it
     inherits: of the folders above it, the nearest with a licence file that
     itself has a licence counts.  ``found_in`` is the path that told; all three
     are null when nothing does.  Ties go to the smaller licence and path.
@@ -46,30 +69,30 @@ def scan_licences(files: DataFrame, notices=NOTICES, similar: float = SIMILAR, p
     """
     spark = files.sparkSession
     source = files.select(F.col(path).alias("path"), F.col(text).alias("text")).where("path is not null")
-    known = spark.createDataFrame([(n, licence, words) for n, (licence, words) in enumerate(notices)], "notice int, licence string, words string")
-    known = known.select("notice", "licence", _terms(F.col("words")).alias("terms"))
-    # A line can only be similar if it holds half of some notice's distinct terms.
-    lists = [F.array(*[F.lit(t) for t in r["terms"]]) for r in known.select(F.array_distinct("terms").alias("terms")).collect()]
-    lines = source.select("path", F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.col("line") != "")
-    likely = F.lit(False)
-    for terms in lists:
-        likely = likely | (F.size(F.array_intersect("terms", terms)) * 2 >= F.size(terms))
-    lines = written(lines.distinct().withColumn("terms", _terms(F.col("line"))).where(likely), "lines")
-    vectors = lines.select(F.xxhash64("path", "line").alias("of"), "path", F.explode("terms").alias("term")).groupBy("of", "path", "term").count()
-    wanted = known.select(F.explode("terms").alias("term")).union(vectors.select("term")).distinct()
+    texts = licence_texts() if texts is None else texts
+    templates = [(False, *n) for n in notices] + [(True, licence, words) for licence, words in texts]
+    known = spark.createDataFrame([(n, *t) for n, t in enumerate(templates)], "notice int, whole boolean, licence string, words string")
+    known = known.select("notice", "whole", "licence", F.explode(_terms(F.regexp_replace("words", HOLDER, ""))).alias("term"))
+    known = known.groupBy("notice", "whole", "licence", "term").count()
+    total = source.count()
     held = source.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
-    total = source.agg(F.count("*").alias("total"))
-    weights = written(
-        wanted.join(held, "term", "left").crossJoin(F.broadcast(total))
-        .select("term", (F.log((F.col("total") + 1) / (F.coalesce("files", F.lit(0)) + 1)) + 1).alias("weight")),
-        "weights",
-    )
+    weight = F.log((F.lit(total) + 1) / (F.coalesce("files", F.lit(0)) + 1)) + 1
+    held = written(held, "terms")
+    weights = held.select("term", weight.alias("weight"))
+    parts = written(known.join(held, "term", "left").select("notice", "whole", "licence", "term", (F.col("count") * weight).alias("part")), "notices")
+
+    lines = source.select("path", F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.col("line") != "")
+    lines = lines.withColumn("terms", _terms(F.col("line"))).where(_can_reach(F.col("terms"), parts.where("not whole").collect(), similar))
+    header = F.array_join(F.regexp_extract_all("text", F.lit(HEADER), F.lit(0)), "\n")
+    whole = F.when(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE), F.col("text")).otherwise(header)
+    wholes = source.select("path", F.regexp_replace(whole, HOLDER, "").alias("line")).where(F.col("line") != "").withColumn("terms", _terms(F.col("line")))
+    lines = lines.withColumn("whole", F.lit(False)).union(wholes.withColumn("whole", F.lit(True)))
+    lines = written(lines.select(F.xxhash64("path", "line", "whole").alias("of"), "path", "whole", "terms").dropDuplicates(["of"]), "lines")
+    vectors = lines.select("of", "path", "whole", F.explode("terms").alias("term")).groupBy("of", "path", "whole", "term").count()
     vectors = vectors.join(weights, "term").withColumn("value", F.col("count") * F.col("weight"))
     lengths = vectors.groupBy("of").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    parts = known.select("notice", "licence", F.explode("terms").alias("term")).groupBy("notice", "licence", "term").count().join(weights, "term")
-    parts = parts.withColumn("part", F.col("count") * F.col("weight"))
     sizes = parts.groupBy("notice").agg(F.sqrt(F.sum(F.col("part") ** 2)).alias("size"))
-    products = vectors.select("of", "path", "term", "value").join(parts.select("notice", "licence", "term", "part"), "term")
+    products = vectors.select("of", "path", "whole", "term", "value").join(F.broadcast(parts), ["whole", "term"])
     products = products.groupBy("of", "path", "notice", "licence").agg(F.sum(F.col("value") * F.col("part")).alias("dot"))
     products = products.join(lengths, "of").join(sizes, "notice")
     cosine = F.least(F.round(F.col("dot") / F.col("length") / F.col("size"), 9), F.lit(1.0))
