@@ -64,6 +64,14 @@ def test_licence_files_and_headers_are_compared_as_a_whole(spark):
     assert found == {f"{n}/{f}": n for n in texts for f in ("LICENSE", "src/a.c")} | {"own/b.c": "ISC"}
 
 
+def test_a_line_with_few_but_rare_terms_of_a_notice_counts(spark):
+    held = (("license", 99), ("released", 100), ("under", 500), ("the", 950))
+    files = [(f"{k}.txt", " ".join(["mit"] * (k < 4) + [w for w, n in held if k < n])) for k in range(999)]
+    files = [(path, text.replace(" ", "\n")) for path, text in files] + [("x/notes.txt", "MIT License")]
+    found = license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).where("path = 'x/notes.txt'").first()
+    assert found["licence"] == "MIT" and 0.8 <= found["similarity"] < 0.95
+
+
 def test_vector_links(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "CHUNK", 100)  # several tasks for each cell
     draw = np.random.RandomState(2)

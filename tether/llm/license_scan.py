@@ -38,14 +38,26 @@ def licence_texts() -> list[tuple[str, str]]:
 
 
 def _can_reach(terms, parts: list, similar: float):
-    """Whether a line holds half of some notice's distinct terms."""
-    notices: dict[int, list[str]] = {}
+    """Whether a line's terms can bring it to ``similar`` with some notice.
+
+    The cosine is at most the length of the notice's vector over the shared
+    terms, as a share of its whole length.
+    """
+    notices: dict[int, dict[str, float]] = {}
     for r in parts:
-        notices.setdefault(r["notice"], []).append(r["term"])
-    enough = F.lit(False)
-    for own in notices.values():
-        enough = enough | (F.size(F.array_intersect(terms, F.array(*[F.lit(t) for t in own]))) * 2 >= len(own))
-    return enough
+        notices.setdefault(r["notice"], {})[r["term"]] = r["part"] ** 2
+    needed, enough = set(), F.lit(False)
+    for squares in notices.values():
+        least = similar**2 * sum(squares.values()) - 1e-6
+        left = sum(squares.values())
+        for term in sorted(squares, key=squares.get, reverse=True):  # without all of these, too little is left
+            if left < least:
+                break
+            needed.add(term)
+            left -= squares[term]
+        shared = [F.when(F.array_contains(terms, t), F.lit(x)).otherwise(F.lit(0.0)) for t, x in squares.items()]
+        enough = enough | (sum(shared[1:], shared[0]) >= least)
+    return F.arrays_overlap(terms, F.array(*[F.lit(t) for t in sorted(needed)])) & enough
 
 
 def _terms(text):
