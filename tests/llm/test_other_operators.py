@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from tether.llm import license_scan, shards, vector_links, web_archives
 
@@ -72,6 +73,13 @@ def test_a_line_with_few_but_rare_terms_of_a_notice_counts(spark):
     assert found["licence"] == "MIT" and 0.8 <= found["similarity"] < 0.95
 
 
+def test_vectors_with_regular_ids_are_spread_over_chunks():
+    batch = pa.RecordBatch.from_pylist([{"id": 10 * k, "copies": 1, "vector": [1.0, k]} for k in range(1000)])
+    rows = [r for b in vector_links._place(0.1, 10)(iter([batch])) for r in b.to_pylist()]
+    sizes = np.bincount([r["i"] for r in rows if r["block"] == 0 and r["home"] and r["j"] == 0], minlength=10)
+    assert sizes.sum() == 1000 and sizes.max() < 150
+
+
 def test_vector_links(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "CHUNK", 100)  # several tasks for each cell
     draw = np.random.RandomState(2)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tether.llm.tables import table
+from tether.llm.words import mix
 from tether.operators.graph import connected_components
 from tether.settings import written
 
@@ -44,11 +45,11 @@ def _place(limit: float, chunks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for id, copies, vector in zip(*(batch[c].to_pylist() for c in ("id", "copies", "vector"))):
+            chunk = (mix(batch["id"].to_numpy()) % np.uint64(chunks)).tolist()  # ids may have regular gaps
+            for own, id, copies, vector in zip(chunk, *(batch[c].to_pylist() for c in ("id", "copies", "vector"))):
                 vector = np.array(vector, np.float64)
                 width, raw = len(vector), vector.tobytes()
                 turned = _unit([raw])[0] @ _rotation_of(width)
-                own = id % chunks
                 for block, (a, b) in enumerate(_spans(width)):
                     radius = np.sqrt(limit * (b - a) / width) + 1e-6
                     at, step = turned[a], 2 * radius
