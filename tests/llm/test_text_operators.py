@@ -189,6 +189,14 @@ def test_leaks_with_edits_are_found_and_others_are_not(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(10 * k + d, k) for k in range(5) for d in (0, 1)}
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    # Questions and documents made up for the test.
+    bench = [(1, "Who wrote Faust?"), (2, "水在标准大气压下的沸点是多少度"), (3, "Who wrote it"), (4, " "), (5, "沸点")]
+    rows = [(1, "Quiz: who wrote  faust? Goethe"), (2, "问题：水在标准大气压下的沸点是几多度？一百度"), (3, "who once wrote faust?"), (4, "who"), (5, "wrote faust?")]
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 0), (2, 2, 15, 2), (2, 5, 2, 0)]
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")

@@ -6,32 +6,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tether.llm.tables import free_names, table
-from tether.llm.words import U64, blocks, words_of
+from tether.llm.words import U64, Words, blocks, window_hashes, window_texts, words_of
 from tether.settings import written
 
 EDITS = 0.2  # edited words, as a share of the item's words
-SHORTEST = 8  # items with fewer words tell too little and are not searched
+SHORTEST = 8  # items with fewer words are searched word for word only
 LONGEST = 64  # longer items are searched by several windows of this size
 REPEATS = 24  # random walks per window size
 SAMPLED = 3  # steps of a walk whose words make its key
 ITEM_BYTES = 16 << 20  # benchmark text searched in one pass over the documents
 
 _PAD = U64(0x7A3D)
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"  # scripts without spaces between words
+
+
+def _words(texts: pa.Array) -> Words:
+    """Words with A-Z as a-z; in scripts written without spaces each character is one."""
+    data = texts.buffers()[2] if len(texts) else None
+    if data is not None and (np.frombuffer(data, np.uint8) >= 0xE0).any():  # their characters take three bytes or more
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()), _UNSPACED, r" \1 ")
+    return words_of(texts, fold_case=True)
 
 
 class _Items:
     """The items of one pass, and the keys of their windows by window size."""
 
     def __init__(self, rows: list):
-        words = words_of(pa.array([r["text"] for r in rows], pa.string()), fold_case=True)
+        words = _words(pa.array([r["text"] for r in rows], pa.string()))
         keep = np.flatnonzero(words.counts >= SHORTEST)
         self.ids = [rows[k]["id"] for k in keep]
         self.words = [words.hashes[words.first[k] : words.first[k + 1]] for k in keep]
+        self.short = {}  # by number of words: sorted hashes of whole items, and their ids
+        for n in range(1, SHORTEST):
+            few = np.flatnonzero(words.counts == n)
+            if len(few):
+                keys = window_hashes(words.hashes, n)[words.first[few]]
+                order = np.argsort(keys)
+                self.short[n] = keys[order], np.array([rows[k]["id"] for k in few[order]], np.int64)
         self.known = np.zeros(1 << 22, bool)  # by 22 bits of a word's hash
         self.known[(words.hashes >> U64(42)).astype(np.int64)] = True
         sizes = [SHORTEST]
@@ -137,11 +154,23 @@ def _search(items: _Items, edits: float):
                     best[t, k] = min(best.get((t, k), n), int(d))
         return best
 
+    def exact(words) -> list[tuple[int, int, int, int]]:
+        """(text, item id, item's words, 0) of short items that a text holds word for word."""
+        found = []
+        for n, (keys, ids) in items.short.items():
+            at, text = window_texts(words, n)
+            own = window_hashes(words.hashes, n)[at]
+            low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
+            hit = np.flatnonzero(high > low)
+            for t, a, b in np.unique(np.stack([text[hit], low[hit], high[hit]], 1), axis=0).tolist():
+                found += [(t, i, n, 0) for i in ids[a:b].tolist()]
+        return found
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            words = words_of(block["text"], fold_case=True)
+            words = _words(block["text"])
             best = verify(words, candidates(words, words.text_of_word()))
-            rows = [(t, items.ids[k], len(items.words[k]), d) for (t, k), d in sorted(best.items())]
+            rows = [(t, items.ids[k], len(items.words[k]), d) for (t, k), d in sorted(best.items())] + exact(words)
             if rows:
                 t, ids, n, d = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -157,11 +186,12 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, with at most ``edits`` of the words edited.
 
-    Words are white-space separated, A-Z as a-z.  Windows of about an item's
+    Words are white-space separated, A-Z as a-z; in scripts written without
+    spaces (Chinese, Japanese, Thai and others) each character is one.  Windows of about an item's
     size share a key with it when random walks over both read the same words at
     sampled steps; ``REPEATS`` walks find nearly every leak, and each candidate
-    is confirmed by its exact edit distance.  Items below ``SHORTEST`` words,
-    null texts and rows without an id never match.  A benchmark of more than
+    is confirmed by its exact edit distance.  Items below ``SHORTEST`` words
+    match word for word only; null or empty texts and rows without an id never do.  A benchmark of more than
     ``ITEM_BYTES`` is searched in several passes over the documents.
 
     Returns [id, item id, item_words, edits], each pair once per document row.
