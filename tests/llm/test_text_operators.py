@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -110,6 +111,13 @@ def test_near_duplicates(docs, texts, monkeypatch, part):
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_estimates_rarely_drop_a_pair_at_the_threshold(percent):
+    n, p = near_duplicates.VALUES, percent / 100
+    low = [k for k in range(n + 1) if k / n < p - near_duplicates.SLACK]
+    assert sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in low) < 0.0005
+
+
 def test_pages_of_a_template_are_not_compared_all_with_all(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", 10)
     real = near_duplicates._confirm

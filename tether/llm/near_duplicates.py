@@ -23,7 +23,7 @@ DEEPER = 3  # further levels for larger nodes
 PART_DOCUMENTS = 1000  # a group beyond this is confirmed in parts
 GUIDES = 8  # documents of a large group that visit each of its parts
 SLOTS = 1 << 18  # counters that tell rare shingles from common ones
-SLACK = 0.15  # how far an estimated similarity may lie below the threshold
+SLACK = 0.2  # how far an estimated similarity may lie below the threshold
 
 _SIGNED = "id long, n long, key binary, values binary"
 _EDGES = "a long, b long"
