@@ -6,12 +6,15 @@ The pages are made up for the tests and served from local files.
 from __future__ import annotations
 
 import json
+import math
 import os
 
+from pyspark.sql import functions as F
+
 from tests.compare import normalized
 from tether.operators.pages import VENDOR_COLUMNS, vendor_records
-from tether.sources.database import range_options
-from tether.sources.vendor_api import land_pages
+from tether.sources.database import balanced_ranges, range_options, range_predicates
+from tether.sources.vendor_api import HttpApi, land_pages
 
 
 def write_pages(folder, pages):
@@ -71,8 +74,30 @@ def test_resume_fetches_only_missing_pages(spark, scratch):
     url = "file://" + site + "/page_{page}.json"
     # The first ingest stops after pages 0 and 1 (page 0 missing on the site).
     land_pages(spark, {"url": url, "pages": "0,1", "retries": "1"}, landed)
-    fetched = resume_fetch(spark, landed, {"url": url, "retries": "1"})
-    assert fetched == 3
+    left = resume_fetch(spark, landed, HttpApi(url, tasks=2), attempts=2)
+    assert [(r["page"], r["attempts"], r["last_status"]) for r in left.collect()] == [(0, 2, None)]
     log = spark.read.parquet(landed)
+    assert log.where("page = 1").count() == 1  # a page that answered is not asked again
     got = sorted(r["id"] for r in vendor_records(log).collect())
     assert got == [1, 2, 3]
+
+
+def test_balanced_ranges_hold_every_id_once(spark):
+    ids = [*range(-50, 0), 0, *range(5_000_000, 5_001_000), *(k * k + (1 << 33) for k in range(700))]
+    rows = spark.createDataFrame([(i,) for i in ids], "id bigint").repartition(5)
+    found = balanced_ranges(rows).orderBy("range_no").collect()
+    assert [r["range_no"] for r in found] == list(range(1, 101)) and sum(r["rows"] for r in found) == len(ids)
+    assert max(r["rows"] for r in found) <= math.ceil(1.1 * len(ids) / 100)
+    assert all(a["last_id"] < b["first_id"] for a, b in zip(found, found[1:]))
+    where = range_predicates(balanced_ranges(rows))
+    later = rows.union(spark.createDataFrame([(None,), (-(1 << 40),), (3,), (1 << 50,)], "id bigint"))  # added since
+    hits = later.select(sum((F.coalesce(F.expr(w), F.lit(False)).cast("int") for w in where), F.lit(0)).alias("hits"))
+    assert len(where) == 100 and hits.where("hits != 1").isEmpty()
+    sizes = [later.where(w).count() for w in where[:3]]
+    assert max(sizes) <= math.ceil(1.1 * len(ids) / 100) + 2
+
+
+def test_balanced_ranges_of_small_and_empty_tables(spark):
+    few = spark.createDataFrame([(7,), (7,), (9,), (None,)], "id bigint")
+    assert [tuple(r) for r in balanced_ranges(few).orderBy("range_no").collect()] == [(1, 7, 7, 2), (2, 9, 9, 1)]
+    assert balanced_ranges(few.where("id < 0")).isEmpty() and range_predicates(balanced_ranges(few.where("id < 0"))) == ["1 = 1"]

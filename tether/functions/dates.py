@@ -38,6 +38,11 @@ def format_date(d: Column | str) -> Column:
     return F.date_format(_col(d), "yyyy-MM-dd")
 
 
+def wall_time(t: datetime.datetime | None) -> Column:
+    """A time without zone as written, whatever zone the session or the machine is in."""
+    return F.lit(None if t is None else t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def cutoff_date(as_of: datetime.date = AS_OF, days: int = WINDOW_DAYS) -> datetime.date:
     """The last inactive day: as_of minus days."""
     return as_of - datetime.timedelta(days=days)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tether.functions.jsonrows import rows_to_json
@@ -54,6 +54,20 @@ def match_summary(users: DataFrame, vendor: DataFrame, user_ref: DataFrame) -> D
 STAGES = ("practices", "users", "joined_users", "vendor_users", "enriched")
 
 
+def link_counts() -> list[Column]:
+    """The summary's counts over linked rows, for an aggregation or to observe while the rows are written."""
+    matched = F.col("user_id").isNotNull()
+    vendor_active, user_active = (F.coalesce(c, F.lit(False)) for c in ("active", "user_active"))
+    return [
+        F.count("*").alias("total_enriched"),
+        F.count_if(matched).alias("total_matches"),
+        F.count_if(matched & vendor_active).alias("matches_vendor_active"),
+        F.count_if(matched & ~vendor_active).alias("matches_vendor_inactive"),
+        F.count_if(matched & user_active).alias("matches_db_active"),
+        F.count_if(matched & ~user_active).alias("matches_db_inactive"),
+    ]
+
+
 def stage_counts(
     practices: DataFrame, users: DataFrame, joined: DataFrame, vendor: DataFrame, user_ref: DataFrame
 ) -> DataFrame:
@@ -160,6 +174,17 @@ RULES = (
 ) + tuple(f"{c}_too_long" for c, _ in TEXT_LIMITS)
 
 
+def _out_of_range(c: str) -> Column:
+    return F.col(c).isNotNull() & ((F.col(c) < INT_MIN) | (F.col(c) > INT_MAX))
+
+
+def broken_rules() -> Column:
+    """Names of the declared rules that a row breaks on its own: null id, id ranges and text lengths."""
+    rules = {"null_id": F.col("id").isNull(), "id_out_of_range": _out_of_range("id"), "user_id_out_of_range": _out_of_range("user_id")}
+    rules |= {f"{c}_too_long": F.char_length(c) > n for c, n in TEXT_LIMITS}
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+
+
 def constraint_check(enriched: DataFrame, users: DataFrame) -> DataFrame:
     """Rows that would break the vendor_user table's rules, counted per rule.
 
@@ -168,15 +193,12 @@ def constraint_check(enriched: DataFrame, users: DataFrame) -> DataFrame:
     rows whose id repeats; rows with an unknown user id come from row counts
     per linked user id, anti-joined with the users table.
     """
-    def out_of_range(c):
-        return F.col(c).isNotNull() & ((F.col(c) < INT_MIN) | (F.col(c) > INT_MAX))
-
     flags = [c for c in RULES if c not in ("repeated_id", "unknown_user_id")]
     row_rules = enriched.select(
         "id",
         F.col("id").isNull().alias("null_id"),
-        out_of_range("id").alias("id_out_of_range"),
-        out_of_range("user_id").alias("user_id_out_of_range"),
+        _out_of_range("id").alias("id_out_of_range"),
+        _out_of_range("user_id").alias("user_id_out_of_range"),
         *[(F.char_length(c) > n).alias(f"{c}_too_long") for c, n in TEXT_LIMITS],
     )
     per_id = row_rules.groupBy("id").agg(
@@ -211,9 +233,6 @@ def constraint_check_by_counts(vendor: DataFrame, user_ref: DataFrame, users: Da
     from tether.operators.link import salted_join, vendor_match_counts
     from tether.settings import KEY_PAIRS
 
-    def out_of_range(c):
-        return F.col(c).isNotNull() & ((F.col(c) < INT_MIN) | (F.col(c) > INT_MAX))
-
     counted = vendor_match_counts(vendor, user_ref).withColumn("_w", F.greatest(F.col("matches"), F.lit(1)))
 
     def weighted(cond):
@@ -222,7 +241,7 @@ def constraint_check_by_counts(vendor: DataFrame, user_ref: DataFrame, users: Da
     per_id = counted.groupBy("id").agg(
         F.sum("_w").alias("_n"),
         weighted(F.col("id").isNull()).alias("null_id"),
-        weighted(out_of_range("id")).alias("id_out_of_range"),
+        weighted(_out_of_range("id")).alias("id_out_of_range"),
         *[weighted(F.char_length(c) > n).alias(f"{c}_too_long") for c, n in TEXT_LIMITS],
     )
     vendor_side = per_id.agg(
@@ -236,7 +255,7 @@ def constraint_check_by_counts(vendor: DataFrame, user_ref: DataFrame, users: Da
     known = users.select(F.col("id").alias("_uid"))
     flagged = user_ref.select(
         "firstname", "lastname", "location", "specialty", "user_id",
-        out_of_range("user_id").alias("_far"),
+        _out_of_range("user_id").alias("_far"),
     ).join(known, F.col("user_id") == known["_uid"], "left").withColumn("_unknown", F.col("_uid").isNull())
     per_user = salted_join(
         flagged.drop("_uid"), vendor_keys, [(u, v) for v, u in KEY_PAIRS], "inner", split_right=False

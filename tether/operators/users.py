@@ -81,3 +81,16 @@ def user_reference(
 def undated_linkable_users(joined: DataFrame) -> DataFrame:
     """Users that survive the practice join but have no last_active_date."""
     return joined.where(F.col("last_active_date").isNull()).select("id", "practice_id")
+
+
+def check_linkable_dates(joined: DataFrame) -> None:
+    """Stop when a user of the practice join has no last_active_date, matched or not.
+
+    A job of its own, so that no later filter can hide such a user: it reads
+    only users without a date, which Parquet statistics mostly rule out, and
+    the message names the first of them.
+    """
+    first = undated_linkable_users(joined).orderBy("id").limit(20).collect()
+    if first:
+        ids = ", ".join(str(r["id"]) for r in first)
+        raise ValueError(f"linkable users without last_active_date (the first {len(first)}): {ids}")

@@ -98,7 +98,7 @@ def sampled_match_rate(spark: SparkSession, folder: str, seed: int = 17) -> Data
     # seed, so a recomputed task draws exactly the same rows.
     draw = F.pmod(F.xxhash64("page", "pos", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = run.vendor.where(draw < F.lit(f))
-    keys = distinct_user_keys(run.user_ref).withColumn("_hit", F.lit(True))
+    keys = distinct_user_keys(run.linkable).withColumn("_hit", F.lit(True))
     flagged = salted_join(sample, keys, KEY_PAIRS, "left", split_right=False)
     return flagged.agg(
         F.count("*").alias("sampled_rows"),

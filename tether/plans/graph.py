@@ -23,7 +23,7 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """
     work_dir(spark)
     run = LinkRun.from_folder(spark, folder)
-    keys = user_key_counts(run.user_ref).select(
+    keys = user_key_counts(run.linkable).select(
         keyed_text("firstname", "lastname", "location", "specialty").alias("u"), "users",
         "firstname", "lastname", "location", "specialty",
     )

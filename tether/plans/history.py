@@ -7,9 +7,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tether.functions.dates import activity_flag, calendar_date
+from tether.functions.dates import activity_flag, calendar_date, wall_time
+from tether.operators.link import salted_join
 from tether.plans.run import LinkRun
-from tether.settings import AS_OF, WINDOW_DAYS
+from tether.settings import AS_OF, KEY_PAIRS, VENDOR_KEY, WINDOW_DAYS
 from tether.sources.tables import read_landed
 
 LOADED_VALUES = (
@@ -44,7 +45,10 @@ def vendor_api_latency(spark: SparkSession, folder: str) -> DataFrame:
 def latest_user_activity(spark: SparkSession, folder: str, as_of: datetime.date = AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
     """Per user, the last active day on our side, on the vendor's and on either, and whether that is recent."""
     run = LinkRun.from_folder(spark, folder, as_of=as_of, days=days)
-    vendor = run.enriched.where("user_id is not null").groupBy(F.col("user_id").alias("id")).agg(F.max("last_active_date").alias("vendor_day"))
+    # One row per match key before the join: records and users of a common name are never paired.
+    per_key = run.vendor.groupBy(*VENDOR_KEY).agg(F.max("last_active_date").alias("vendor_day"))
+    matched = salted_join(run.user_ref, per_key, [(u, v) for v, u in KEY_PAIRS], "inner", split_right=False)
+    vendor = matched.select(F.col("user_id").alias("id"), "vendor_day")
     users = run.inputs.users.select("id", calendar_date(F.col("last_active_date")).alias("user_day"))
     days_of = users.join(vendor, "id", "left").withColumn("last_active_day", F.greatest("user_day", "vendor_day"))
     return days_of.select("id", "user_day", "vendor_day", "last_active_day", activity_flag(F.col("last_active_day"), as_of, days).alias("active"))
@@ -53,12 +57,17 @@ def latest_user_activity(spark: SparkSession, folder: str, as_of: datetime.date
 def vendor_user_load_diff(
     spark: SparkSession, folder: str, newer: datetime.datetime | None = None, older: datetime.datetime | None = None
 ) -> DataFrame:
-    """Keys (vendor id, user id) added, removed or changed between two loads, the latest two by default."""
+    """Keys (vendor id, user id) added, removed or changed between two loads.
+
+    ``newer`` is the latest load by default, ``older`` the latest one before it.
+    """
     loads = read_landed(spark, folder, "vendor_user_load")
-    if newer is None or older is None:
-        last = [r["create_date"] for r in loads.select("create_date").distinct().orderBy(F.desc("create_date")).take(2)]
-        newer, older = (last + [None, None])[:2] if len(last) == 2 else (None, None)
-    when = lambda t: F.col("create_date") == F.lit(t).cast("timestamp_ntz")
+    latest = lambda rows: rows.agg(F.max("create_date").alias("t")).first()["t"]
+    newer = newer or latest(loads if older is None else loads.where(F.col("create_date") > wall_time(older)))
+    older = older or latest(loads.where(F.col("create_date") < wall_time(newer)))
+    if newer is None or older is None:  # nothing to compare with
+        newer = older = None
+    when = lambda t: F.col("create_date") == wall_time(t)
     rows = loads.where(when(newer) | when(older))
     # A struct keeps a null value in the set.
     held = lambda t, c: F.array_sort(F.collect_set(F.when(when(t), F.struct(c))))

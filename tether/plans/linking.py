@@ -6,23 +6,27 @@ import datetime
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tether.functions.dates import wall_time
 from tether.operators import metrics
 from tether.operators.link import link_records
 from tether.operators.pages import VENDOR_COLUMNS, vendor_records
 from tether.operators.users import (
     USER_COLUMNS,
+    check_linkable_dates,
     join_practices as join_user_practices,
     orphan_users as find_orphan_users,
     undated_linkable_users,
     user_activity,
 )
 from tether.plans.run import LinkRun
-from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path, work_dir
-from tether.sinks.tables import append_vendor_user, create_vendor_user_table, export_json_lines, read_json_export
-from tether.sources.tables import read_landed
+from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path, work_dir, written
+from tether.sinks.tables import append_vendor_user, export_json_lines, read_json_export
+from tether.sources.database import balanced_ranges
+from tether.sources.fetching import LOG_DDL, fetch_pages
+from tether.sources.tables import Inputs, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -95,12 +99,10 @@ def load_with_report(
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     table_path = table_path or scratch_path(spark, "vendor_user")
     run = LinkRun.from_folder(spark, folder)
-    work_dir(spark)
     # Checked and loaded from one written copy, so both see the same rows.
-    enriched = run.enriched.select(*ENRICHED_COLUMNS).checkpoint()
+    enriched = written(run.enriched.select(*ENRICHED_COLUMNS), "linked")
     violations = metrics.constraint_check(enriched, run.inputs.users).collect()
     log.info("vendor_user rule violations before load: %s", {r["rule"]: r["violations"] for r in violations})
-    create_vendor_user_table(spark, table_path)
     return append_vendor_user(enriched, table_path, load_time), violations
 
 
@@ -114,7 +116,7 @@ def incremental_reconcile(
     time filter then keeps the pages whose used response is newer.
     """
     run = LinkRun.from_folder(spark, folder)
-    recent = run.vendor.where(F.col("fetched_at") > F.lit(since).cast("timestamp_ntz"))
+    recent = run.vendor.where(F.col("fetched_at") > wall_time(since))
     return link_records(recent, run.user_ref).select(*ENRICHED_COLUMNS)
 
 
@@ -142,15 +144,35 @@ def user_date_guard(spark: SparkSession, folder: str) -> DataFrame:
     return undated_linkable_users(join_user_practices(users, read_landed(spark, folder, "user_practice")))
 
 
-def check_linkable_dates(run: LinkRun) -> None:
-    """Stop a run when linkable users lack a date: the message names the first and a table of all."""
-    path = scratch_path(run.spark, "undated-users")
-    undated_linkable_users(run.joined).write.parquet(path)
-    bad = run.spark.read.parquet(path)
-    first = bad.orderBy("id").limit(20).collect()
-    if first:
-        ids = ", ".join(str(r["id"]) for r in first)
-        raise ValueError(f"{bad.count()} linkable users without last_active_date, listed in {path}: {ids}")
+def report_run(run: LinkRun, out_dir: str, load_time: datetime.datetime | None = None) -> dict:
+    """Link, check, load and export a run's rows, and report on them.
+
+    The vendor records and the linked rows are each written once; the counts
+    are observed while they are written, and every later step reads those
+    copies.  The rows enter ``out_dir/vendor_user`` with the load time, once
+    however often the same load time is given, and replace the JSON Lines under
+    ``out_dir/vendor_user_json``.  Returns the summary, stage counts, rule
+    counts, sample and the loaded ``rows``.
+    """
+    spark, load_time = run.spark, load_time or datetime.datetime.now().replace(microsecond=0)
+    users = run.user_ref  # stops here when a linkable user has no date
+    records, links = Observation(), Observation()
+    run.materialize_vendor(records)
+    linked = written(link_records(run.vendor, users).observe(links, *metrics.link_counts()), "linked")
+    violations = {r["rule"]: r["violations"] for r in metrics.constraint_check(linked, run.inputs.users).collect()}
+    log.info("vendor_user rule violations before load: %s", violations)
+    loaded = append_vendor_user(linked, os.path.join(out_dir, "vendor_user"), load_time)
+    export_json_lines(linked, os.path.join(out_dir, "vendor_user_json"))
+    counts = {"total_users": run.inputs.users.count(), **records.get, **links.get}
+    return {
+        "summary": {c: counts[c] for c in metrics.SUMMARY_COLUMNS},
+        "stages": dict(zip(metrics.STAGES, (
+            run.inputs.practices.count(), counts["total_users"], run.joined.count(), counts["total_vendor_users"], counts["total_enriched"],
+        ))),
+        "violations": violations,
+        "sample": [r["json"] for r in metrics.sample_matches(linked).collect()],
+        "rows": loaded,
+    }
 
 
 def run_job(
@@ -160,39 +182,40 @@ def run_job(
     as_of: datetime.date = AS_OF,
     days: int = WINDOW_DAYS,
     load_time: datetime.datetime | None = None,
-    strict_dates: bool = True,
 ) -> dict:
-    """The whole linking job over one folder of landed inputs.
-
-    Ingests the vendor pages once (written to the checkpoint folder so every
-    later action reads the same records), links them, checks the vendor_user
-    rules, appends to ``out_dir/vendor_user``, exports JSON Lines to a new
-    version under ``out_dir/vendor_user_json`` and returns the summary, stage counts, rule
-    counts and sample.  A linkable user without a last-active date stops
-    the run before anything is read from the vendor; without ``strict_dates``
-    only a matched one does.
+    """The whole linking job over one folder of landed inputs; see report_run for what it writes and returns."""
+    report = report_run(LinkRun.from_folder(spark, folder, as_of=as_of, days=days), out_dir, load_time)
+    return report | {"loaded_rows": report["rows"].count()}
+
+
+def run_from_sources(
+    users: DataFrame,
+    practices: DataFrame,
+    api,
+    out_dir: str,
+    as_of: datetime.date = AS_OF,
+    days: int = WINDOW_DAYS,
+    load_time: datetime.datetime | None = None,
+    attempts: int | None = None,
+    wait: float = 0,
+) -> dict:
+    """The whole linking job from its sources: user tables and the vendor's API.
+
+    ``users`` and ``practices`` may be database reads (``sources.database``) or
+    any other tables.  A linkable user without a date stops the run before
+    the API is asked for anything.  Then pages 0 to the advertised count are
+    fetched from ``api`` (see ``sources.fetching``; ``attempts`` and ``wait`` are
+    its limits) into ``out_dir/responses/<load time>``, so that a run repeated
+    with the same load time fetches only what that log lacks.  Pages that never
+    answered 200 give no records; the report lists them as ``unanswered``.
     """
-    load_time = load_time or datetime.datetime.now().replace(microsecond=0)
-    run = LinkRun.from_folder(spark, folder, as_of=as_of, days=days)
-    if strict_dates:
-        check_linkable_dates(run)
-    run.materialize_vendor()
-    enriched = run.enriched.select(*ENRICHED_COLUMNS).checkpoint()
-    violations = metrics.constraint_check(enriched, run.inputs.users).collect()
-    log.info("vendor_user rule violations before load: %s", {r["rule"]: r["violations"] for r in violations})
-    table = os.path.join(out_dir, "vendor_user")
-    create_vendor_user_table(spark, table)
-    loaded = append_vendor_user(enriched, table, load_time)
-    export_json_lines(enriched, os.path.join(out_dir, "vendor_user_json"))
-    summary = metrics.match_summary(run.inputs.users, run.vendor, run.user_ref).first().asDict()
-    return {
-        "summary": summary,
-        "stages": {r["stage"]: r["row_count"] for r in metrics.stage_counts(
-            run.inputs.practices, run.inputs.users, run.joined, run.vendor, run.user_ref).collect()},
-        "violations": {r["rule"]: r["violations"] for r in violations},
-        "sample": [r["json"] for r in metrics.sample_matches(enriched).collect()],
-        "loaded_rows": loaded.count(),
-    }
+    spark, load_time = users.sparkSession, load_time or datetime.datetime.now().replace(microsecond=0)
+    work_dir(spark)
+    check_linkable_dates(join_user_practices(users, practices))
+    landed = os.path.join(out_dir, "responses", load_time.strftime("%Y-%m-%dT%H-%M-%S"))
+    unanswered = fetch_pages(spark, api, landed, api.last_page(), attempts, wait)
+    run = LinkRun(Inputs(practices, users, spark.read.schema(LOG_DDL).parquet(landed)), as_of, days)
+    return report_run(run, out_dir, load_time) | {"unanswered": unanswered}
 
 
 def practice_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +232,11 @@ def user_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, folder, "app_user").select(*USER_COLUMNS)
 
 
+def balanced_user_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 100 id ranges with nearly equally many users, for parallel readers."""
+    return balanced_ranges(read_landed(spark, folder, "app_user")).withColumnRenamed("rows", "users")
+
+
 def run_incremental(
     spark: SparkSession,
     folder: str,
@@ -229,12 +257,11 @@ def run_incremental(
     since = since or last_until(spark, progress)
     load_time = load_time or datetime.datetime.now().replace(microsecond=0)
     run = LinkRun.from_folder(spark, folder)
-    recent = run.vendor if since is None else run.vendor.where(F.col("fetched_at") > F.lit(since).cast("timestamp_ntz"))
+    recent = run.vendor if since is None else run.vendor.where(F.col("fetched_at") > wall_time(since))
     recent = recent.checkpoint()
     until = recent.agg(F.max("fetched_at").alias("u")).first()["u"] or since
     rows = link_records(recent, run.user_ref).select(*ENRICHED_COLUMNS)
     table = os.path.join(out_dir, "vendor_user")
-    create_vendor_user_table(spark, table)
     loaded = append_vendor_user(rows, table, load_time)
     record_progress(spark, progress, since, until, loaded.count(), load_time)
     return loaded

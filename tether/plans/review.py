@@ -19,19 +19,19 @@ from tether.sources.tables import read_landed
 def unmatched_vendor_records(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor rows that match none of our users."""
     run = LinkRun.from_folder(spark, folder)
-    return review.unmatched_vendor(run.vendor, run.user_ref).select(*VENDOR_COLUMNS)
+    return review.unmatched_vendor(run.vendor, run.linkable).select(*VENDOR_COLUMNS)
 
 
 def unmatched_users(spark: SparkSession, folder: str) -> DataFrame:
     """Linkable users that no vendor row matches."""
     run = LinkRun.from_folder(spark, folder)
-    return review.unmatched_users(run.user_ref, run.vendor)
+    return review.unmatched_users(run.linkable, run.vendor)
 
 
 def multi_match_vendor_records(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor ids matching two or more distinct users."""
     run = LinkRun.from_folder(spark, folder)
-    return review.multi_match(run.vendor, run.user_ref)
+    return review.multi_match(run.vendor, run.linkable)
 
 
 def ambiguous_user_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,13 +47,13 @@ def null_key_links(spark: SparkSession, folder: str) -> DataFrame:
 def link_fanout_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor rows per number of users matched."""
     run = LinkRun.from_folder(spark, folder)
-    return review.fanout_histogram(run.vendor, run.user_ref)
+    return review.fanout_histogram(run.vendor, run.linkable)
 
 
 def activity_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Matched pairs by vendor-side and database-side activity."""
     run = LinkRun.from_folder(spark, folder)
-    return review.activity_agreement(run.vendor, run.user_ref)
+    return review.activity_agreement(run.vendor, run.linkable)
 
 
 def activity_disagreements(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,13 +74,13 @@ def last_active_gap_labels(spark: SparkSession, folder: str) -> DataFrame:
 def near_miss_links(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched vendor rows equal to users up to case, surrounding spaces and Unicode form."""
     run = LinkRun.from_folder(spark, folder)
-    return review.near_misses(run.vendor, run.user_ref)
+    return review.near_misses(run.vendor, run.linkable)
 
 
 def edit_distance_links(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched vendor rows one last-name edit away from a user."""
     run = LinkRun.from_folder(spark, folder)
-    return review.one_edit_links(run.vendor, run.user_ref)
+    return review.one_edit_links(run.vendor, run.linkable)
 
 
 def specialty_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,19 +107,19 @@ def location_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def match_rate_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
     """Share of vendor rows linked, per specialty."""
     run = LinkRun.from_folder(spark, folder)
-    return review.match_rate_by(run.vendor, run.user_ref, "specialty")
+    return review.match_rate_by(run.vendor, run.linkable, "specialty")
 
 
 def match_rate_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Share of vendor rows linked, per practice location."""
     run = LinkRun.from_folder(spark, folder)
-    return review.match_rate_by(run.vendor, run.user_ref, "practice_location")
+    return review.match_rate_by(run.vendor, run.linkable, "practice_location")
 
 
 def match_rate_by_classification(spark: SparkSession, folder: str) -> DataFrame:
     """Share of vendor rows linked, per user type classification."""
     run = LinkRun.from_folder(spark, folder)
-    return review.match_rate_by(run.vendor, run.user_ref, "user_type_classification")
+    return review.match_rate_by(run.vendor, run.linkable, "user_type_classification")
 
 
 def users_per_practice_topk(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -151,19 +151,19 @@ def top_vendor_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def practice_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per practice, the share of its linkable users some vendor record reaches."""
     run = LinkRun.from_folder(spark, folder)
-    return review.practice_coverage(run.user_ref, run.vendor)
+    return review.practice_coverage(run.linkable, run.vendor)
 
 
 def duplicate_target_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor ids that would take more than one vendor_user row."""
     run = LinkRun.from_folder(spark, folder)
-    return review.duplicate_targets(run.vendor, run.user_ref)
+    return review.duplicate_targets(run.vendor, run.linkable)
 
 
 def stratified_match_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Three matched pairs from every vendor specialty."""
     run = LinkRun.from_folder(spark, folder)
-    return review.stratified_sample(run.vendor, run.user_ref)
+    return review.stratified_sample(run.vendor, run.linkable)
 
 
 SWEEP_START = datetime.date(2016, 11, 3)
@@ -173,7 +173,7 @@ def activity_as_of_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Activity counts for as-of dates every 7 days from 2016-11-03 to 2017-02-02."""
     run = LinkRun.from_folder(spark, folder)
     dates = review.sweep_dates(SWEEP_START, AS_OF, 7)
-    return review.as_of_sweep(run.vendor, run.user_ref, dates, WINDOW_DAYS)
+    return review.as_of_sweep(run.vendor, run.linkable, dates, WINDOW_DAYS)
 
 
 def vendor_activity_flags(spark: SparkSession, folder: str) -> DataFrame:

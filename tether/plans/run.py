@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tether.operators.link import link_records
 from tether.operators.pages import vendor_records
-from tether.operators.users import join_practices, user_reference
-from tether.settings import AS_OF, WINDOW_DAYS, work_dir
+from tether.operators.users import check_linkable_dates, join_practices, user_reference
+from tether.settings import AS_OF, WINDOW_DAYS, work_dir, written
 from tether.sources.tables import Inputs, read_inputs
 
 
@@ -46,13 +47,13 @@ class LinkRun:
             self._vendor = vendor_records(self.inputs.vendor_page, self.as_of, self.days)
         return self._vendor
 
-    def materialize_vendor(self) -> DataFrame:
-        """Write the records once to the checkpoint folder and read that copy from now on.
+    def materialize_vendor(self, counted: Observation | None = None) -> DataFrame:
+        """Write the records once and read that copy from now on, also after an executor is lost.
 
-        A reliable checkpoint, not a cache: an executor lost later cannot
-        force a refetch that might see different responses.
+        ``counted`` observes their number as total_vendor_users.
         """
-        self._vendor = self.vendor.checkpoint(eager=True)
+        vendor = self.vendor.observe(counted, F.count("*").alias("total_vendor_users")) if counted else self.vendor
+        self._vendor = written(vendor, "vendor-records")
         return self._vendor
 
     @cached_property
@@ -61,9 +62,16 @@ class LinkRun:
         return join_practices(self.inputs.users, self.inputs.practices)
 
     @cached_property
-    def user_ref(self) -> DataFrame:
+    def linkable(self) -> DataFrame:
+        """The users a record can match, as user_reference gives them; their dates are not checked."""
         return user_reference(self.joined, self.as_of, self.days)
 
+    @cached_property
+    def user_ref(self) -> DataFrame:
+        """``linkable`` for the run's own rows: one user without a date, matched or not, stops the run."""
+        check_linkable_dates(self.joined)
+        return self.linkable
+
     @cached_property
     def enriched(self) -> DataFrame:
         """The linked rows, with page and pos of each vendor row kept."""

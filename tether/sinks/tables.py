@@ -6,39 +6,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tether.functions.jsonrows import rows_to_json
 from tether.settings import ENRICHED_COLUMNS
+from tether.sinks.loads import add_load, read_vendor_user
 from tether.sinks.versions import replace_text
 
-VENDOR_USER_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("firstname", T.StringType()),
-        T.StructField("lastname", T.StringType()),
-        T.StructField("practice_location", T.StringType()),
-        T.StructField("specialty", T.StringType()),
-        T.StructField("user_type_classification", T.StringType()),
-        T.StructField("last_active_date", T.DateType()),
-        T.StructField("active", T.BooleanType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("user_active", T.BooleanType()),
-        T.StructField("user_last_active_date", T.DateType()),
-        T.StructField("create_date", T.TimestampType()),
-    ]
-)
-
-
-def create_vendor_user_table(spark: SparkSession, path: str) -> None:
-    """Create an empty vendor_user table at ``path`` if none exists there."""
-    try:
-        spark.read.schema(VENDOR_USER_SCHEMA).parquet(path).limit(0).collect()
-        return
-    except Exception:
-        pass
-    spark.createDataFrame([], VENDOR_USER_SCHEMA).write.mode("ignore").parquet(path)
-
 
 def with_load_time(enriched: DataFrame, load_time: datetime.datetime) -> DataFrame:
     """The eleven enriched columns plus create_date, the same load time on every row."""
@@ -46,17 +19,14 @@ def with_load_time(enriched: DataFrame, load_time: datetime.datetime) -> DataFra
 
 
 def append_vendor_user(enriched: DataFrame, path: str, load_time: datetime.datetime) -> DataFrame:
-    """Append enriched rows to the vendor_user table at ``path``; return this load's rows.
+    """Add enriched rows to the vendor_user table at ``path`` as one load; return the rows it holds for that load.
 
-    Rows are appended as they are: nothing is de-duplicated, no keys are
+    Rows are loaded as they are: nothing is de-duplicated, no keys are
     created.  Run the constraint check first to see rows breaking the table's
-    declared rules.
+    declared rules.  A load time that the table already holds adds nothing.
     """
-    spark = enriched.sparkSession
-    rows = with_load_time(enriched, load_time)
-    rows.write.mode("append").parquet(path)
-    table = spark.read.schema(VENDOR_USER_SCHEMA).parquet(path)
-    return table.where(F.col("create_date") == F.lit(load_time).cast("timestamp"))
+    add_load(enriched, path, load_time)
+    return with_load_time(read_vendor_user(enriched.sparkSession, path, load_time), load_time)
 
 
 def append_vendor_user_jdbc(

@@ -33,7 +33,9 @@ import time
 import urllib.error
 import urllib.request
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Readers run in Python workers; ship this module by value so the workers
@@ -41,6 +43,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = "page bigint, status int, fetched_at timestamp_ntz, body string"
+ARROW_SCHEMA = pa.schema([("page", pa.int64()), ("status", pa.int32()), ("fetched_at", pa.timestamp("us")), ("body", pa.string())])
 
 
 def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
@@ -126,6 +129,37 @@ def register(spark) -> None:
     spark.dataSource.register(VendorApiSource)
 
 
+class HttpApi:
+    """The vendor's API over HTTP, asked page by page inside Spark tasks.
+
+    ``url`` holds ``{page}``.  ``tasks`` bounds the requests under way at once.
+    Every request gives one response; its status is null when it timed out.
+    """
+
+    def __init__(self, url: str, timeout: float = 30, tasks: int = 50):
+        self.url, self.timeout, self.tasks = url, timeout, tasks
+
+    def last_page(self, attempts: int = 3) -> int:
+        """The page count that the API advertises."""
+        for _ in range(attempts):
+            status, body = fetch(self.url.format(page=1), self.timeout)
+            if status == 200:
+                return int(json.loads(body)["total_pages"])
+        raise RuntimeError(f"cannot read total_pages: page 1 answered {status}")
+
+    def request(self, pages: DataFrame) -> DataFrame:
+        url, timeout = self.url, self.timeout
+
+        def ask(batches):
+            for batch in batches:
+                for page in batch["page"].to_pylist():
+                    status, body = fetch(url.format(page=page), timeout)
+                    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+                    yield pa.RecordBatch.from_pylist([{"page": page, "status": status, "fetched_at": now, "body": body}], ARROW_SCHEMA)
+
+        return pages.select("page").repartition(self.tasks).mapInArrow(ask, SCHEMA)
+
+
 def land_pages(spark, options: dict[str, str], path: str) -> None:
     """Fetch pages and append every response to the landed log at ``path``.
 
