@@ -148,3 +148,27 @@ def test_links_are_refreshed_in_place(spark, scratch):
     assert {(r["id"], r["user_id"]) for r in refreshed.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2), (3, None)}
     tables(spark, folder, loads=refreshed.collect())
     assert publishing.refresh_vendor_user_links(spark, folder).isEmpty()
+
+
+def test_faulty_input_is_set_aside(spark, scratch):
+    folder = tables(spark, scratch, users=[(3, 1, "Al", "Undated", "cardio", None), (4, 9, "Not", "Linkable", "derm", None)])
+    good = [rec(1, last="Diaz", loc="north", spec="cardio"), rec(2, last="Undated", loc="north", spec="cardio")]
+    log(spark, [
+        (1, 200, at(0), None), (1, 200, at(1), "<html/>"), (1, 200, at(2), body(1, [*good, "text", rec("x"), rec(3, date=None), rec(4, date="soon")])),
+        (1, 200, at(3), body(1, [rec(9)])), (2, 200, at(4), '{"page": 2}'), (3, 500, at(5), ""),
+    ]).write.mode("overwrite").parquet(os.path.join(folder, "vendor_page.parquet"))
+    run = publishing.run_with_quarantine(spark, folder, os.path.join(scratch, "out"))
+    assert {(r["id"], r["user_id"]) for r in run["rows"].collect()} == {(1, 1), (1, 2), (2, None)}
+    assert run["summary"]["total_users"] == 4 and run["summary"]["total_matches"] == len(run["sample"]) == 2
+    aside = {(r["kind"], r["page"], r["position"], r["user_id"], r["reason"]) for r in run["set_aside"].collect()}
+    assert aside == {
+        ("response", 1, None, None, "not_page"), ("response", 2, None, None, "not_page"), ("user", None, None, 3, "no_last_active_date"),
+        *(("record", 1, k, None, why) for k, why in ((2, "not_object"), (3, "id_missing"), (4, "date_missing"), (5, "date_unreadable"))),
+    }
+
+
+def test_without_faults_nothing_is_set_aside(spark, data_root, scratch):
+    folder = str(data_root / "sf0.001")
+    run = publishing.run_with_quarantine(spark, folder, scratch)
+    assert run["set_aside"].isEmpty()
+    assert normalized(run["rows"].drop("create_date").collect()) == normalized(linking.reconcile_vendor_users(spark, folder).collect())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalized
 from tether.operators.pages import VENDOR_COLUMNS, vendor_records
 from tether.sources.database import balanced_ranges, range_options, range_predicates
+from tether.sources.fetching import stream_pages
 from tether.sources.vendor_api import HttpApi, land_pages
 
 
@@ -101,3 +102,19 @@ def test_balanced_ranges_of_small_and_empty_tables(spark):
     few = spark.createDataFrame([(7,), (7,), (9,), (None,)], "id bigint")
     assert [tuple(r) for r in balanced_ranges(few).orderBy("range_no").collect()] == [(1, 7, 7, 2), (2, 9, 9, 1)]
     assert balanced_ranges(few.where("id < 0")).isEmpty() and range_predicates(balanced_ranges(few.where("id < 0"))) == ["1 = 1"]
+
+
+def test_page_stream_goes_on_after_a_restart(spark, scratch):
+    site, out = os.path.join(scratch, "site"), os.path.join(scratch, "out")
+    write_pages(site, {n: [] for n in (0, 1, 2, 4)})
+    api = HttpApi("file://" + site + "/page_{page}.json", tasks=2)
+    pages = lambda log: sorted((r["page"], r["status"]) for r in log.collect())
+    first = [(0, 200), (1, 200), (2, 200), (3, None), (3, None), (4, 200)]
+    assert pages(stream_pages(spark, api, out, attempts=2)) == first
+    assert pages(stream_pages(spark, api, out, attempts=2)) == first
+    write_pages(site, {n: [] for n in (1, 5, 6)})  # the API has grown
+    assert pages(stream_pages(spark, api, out, attempts=2)) == first + [(5, 200), (6, 200)]
+    # A run that stopped within a batch: the log has some of its responses, the checkpoint does not know.
+    stopped = os.path.join(scratch, "stopped")
+    spark.read.parquet(os.path.join(out, "vendor_page.parquet")).where("page in (0, 3, 5)").write.parquet(os.path.join(stopped, "vendor_page.parquet"))
+    assert pages(stream_pages(spark, api, stopped, attempts=2)) == first + [(5, 200), (6, 200)]

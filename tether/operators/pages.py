@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,11 @@ def used_responses(vendor_page: DataFrame) -> DataFrame:
     )
 
 
+def holds_page() -> Column:
+    """Whether a response's body is a JSON object with a users array."""
+    return F.from_json("body", ENVELOPE_SCHEMA)["users"].isNotNull()
+
+
 def page_envelopes(used: DataFrame, carry: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
     """Decode each used body: page, fetched_at, total_pages and the raw records.
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tether.functions.dates import wall_time
 from tether.operators.link import link_records
 from tether.operators.metrics import broken_rules
+from tether.operators.pages import holds_page, lenient_vendor_records, page_envelopes, quarantine_reasons, used_responses
 from tether.operators.publishing import link_changes, one_row_per_record
-from tether.operators.users import check_linkable_dates, join_practices, user_reference
+from tether.operators.users import check_linkable_dates, join_practices, undated_linkable_users, user_reference
+from tether.plans import linking
 from tether.plans.run import LinkRun
 from tether.settings import ENRICHED_COLUMNS, VENDOR_TEXT_FIELDS, scratch_path, written
 from tether.sinks.loads import add_load, add_loads, finished_loads
@@ -74,3 +76,31 @@ def refresh_vendor_user_links(
     table = table_path or scratch_path(spark, "vendor_user")
     refreshed = append_vendor_user(today, table, load_time or datetime.datetime.now().replace(microsecond=0))
     return link_changes(last, refreshed)
+
+
+def run_with_quarantine(spark: SparkSession, folder: str, out_dir: str, load_time: datetime.datetime | None = None) -> dict:
+    """The whole job, with faulty input set aside instead of stopping it.
+
+    A status-200 response that is no page counts as a failed attempt, faulty
+    vendor records are left out, and so are linkable users without a date.  Each
+    is listed with its key and reason in a new version under
+    ``out_dir/set_aside``.  Otherwise like ``linking.report_run``.
+    """
+    run = LinkRun.from_folder(spark, folder)
+    log = run.inputs.vendor_page.where("status = 200")
+    used, faulty = written(used_responses(log.where(holds_page())), "used-pages"), log.where(~holds_page())
+    none = lambda kind: F.lit(None).cast(kind)
+    responses = faulty.select(F.lit("response").alias("kind"), "page", "fetched_at", none("int").alias("position"), none("long").alias("user_id"), F.lit("not_page").alias("reason"), F.col("body").alias("raw"))
+    records = quarantine_reasons(used).select(F.lit("record"), "page", none("timestamp_ntz"), "pos", none("long"), "reason", "raw")
+    users = undated_linkable_users(run.joined).select(F.lit("user"), none("long"), none("timestamp_ntz"), none("int"), "id", F.lit("no_last_active_date"), none("string"))
+    aside = new_version_path(f"{out_dir.rstrip('/')}/set_aside")
+    responses.union(records).union(users).write.parquet(aside)
+    sound_run = LinkRun(run.inputs, run.as_of, run.days)
+    sound_run.vendor = lenient_vendor_records(page_envelopes(used, strict=False), run.as_of, run.days)
+    sound_run.joined = run.joined.where("last_active_date is not null")
+    return linking.report_run(sound_run, out_dir, load_time) | {"set_aside": spark.read.parquet(aside)}
+
+
+def reconcile_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The linked rows of a run that sets faulty responses, records and users aside."""
+    return run_with_quarantine(spark, folder, scratch_path(spark, "run"))["rows"].select(*ENRICHED_COLUMNS)

@@ -47,6 +47,10 @@ class LinkRun:
             self._vendor = vendor_records(self.inputs.vendor_page, self.as_of, self.days)
         return self._vendor
 
+    @vendor.setter
+    def vendor(self, records: DataFrame) -> None:
+        self._vendor = records
+
     def materialize_vendor(self, counted: Observation | None = None) -> DataFrame:
         """Write the records once and read that copy from now on, also after an executor is lost.
 

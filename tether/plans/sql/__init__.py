@@ -12,8 +12,9 @@ def vendor_records_sql() -> str:
     return (_HERE / "vendor_records.sql").read_text()
 
 
-# Streaming jobs end with the same result as these batch jobs.
+# Streaming jobs end with the same result as these batch jobs; so does a run without faults that sets faults aside.
 SAME_AS = {
+    "reconcile_with_quarantine": "reconcile_vendor_users",
     "stream_ingest_vendor_pages": "ingest_vendor_pages",
     "stream_link_vendor_records": "reconcile_vendor_users",
     "stream_match_summary": "match_summary",
