@@ -46,6 +46,12 @@ def _split(text):
     return (text or "").encode().split()
 
 
+def test_columns_may_have_any_name(docs):
+    clashing = docs.selectExpr("doc_id", "text", "score as _of", "score as of", "value as repeated_hashes", "value as n_removed")
+    cut = repeated_spans.remove_repeated_spans(clashing)
+    assert cut.columns == [*clashing.columns, "n_words", "_n_removed"] and cut.where("_of != 7 or of != 7 or n_removed != 'kept'").isEmpty()
+
+
 def test_repeated_spans(docs, texts):
     width, first = 13, {}
     for i, t in texts:
@@ -170,8 +176,7 @@ def test_training_order_round_trip(spark, docs, scratch):
     count = training_order.write_training_order(one, path, word_bpe_file(), key=9, size=64)
     encoder = TokenEncoder(word_bpe_file())
     stream = [i for r in one.collect() for i in encoder.tokenizer.encode(r["text"] or "", add_special_tokens=False).ids + [2]]
-    stream += [2] * (-len(stream) % 63)
-    records = np.append(np.array(stream, "<u2").reshape(-1, 63), np.full((len(stream) // 63, 1), 2, "<u2"), 1)
+    records = np.array(stream + [2] * (-len(stream) % 64), "<u2").reshape(-1, 64)
     assert len(records) == count
     slots = training_order.permute(np.arange(count), count, 9)
     assert sorted(slots) == list(range(count))
@@ -211,6 +216,14 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.97
 
 
+def test_quality_needs_no_bad_examples(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.learn_quality(docs, labels.where("quality = 1"))
+    scored = quality.score_quality(docs, model).join(labels, "doc_id").groupBy("quality").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("kept"))
+    kept = {r["quality"]: r["kept"] for r in scored.collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.1
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeated_spans.remove_repeated_spans(none).count() == 0

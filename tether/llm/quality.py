@@ -47,6 +47,28 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.stack(columns, 1)
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones.
+
+    A linear model tells the two samples apart.  Above any of its scores lies a
+    share of the unlabelled texts at least as large as the prior times that of the
+    good ones; where hardly a bad text scores so high, the two are equal.  So the
+    least ratio is the prior, with an allowance for the size of the samples.
+    """
+    x = np.concatenate([good, unlabelled])
+    x = np.clip((x - unlabelled.mean(0)) / (unlabelled.std(0) + 1e-6), -8, 8)
+    x = np.concatenate([x, x * x, np.ones((len(x), 1))], 1)
+    side = np.repeat([1 / len(good), -1 / len(unlabelled)], [len(good), len(unlabelled)])
+    weight = np.abs(side)[:, None]
+    score = x @ np.linalg.solve((x * weight).T @ x + 1e-3 * np.eye(x.shape[1]), x.T @ side)
+    cuts = np.quantile(score[: len(good)], np.linspace(0, 0.95, 96))
+    above = lambda s: 1 - np.searchsorted(np.sort(s), cuts) / len(s)
+    of_good, of_all = above(score[: len(good)]), above(score[len(good) :])
+    allowed = np.sqrt(1 / len(good)) + np.sqrt(1 / len(unlabelled))
+    best = ((of_all + allowed) / of_good).argmin()
+    return float(np.clip(of_all[best] / of_good[best], 0.01, 0.99))
+
+
 class QualityModel:
     """A small network trained by non-negative positive-unlabelled risk.
 
@@ -101,8 +123,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id:
     """Learn from documents labelled good (1) and from unlabelled text of ``docs``.
 
     Uses about ``sample`` documents of each kind, drawn by a hash of the id.
-    Texts labelled bad serve only to estimate the class prior, the share of
-    good ones among labelled documents.  None if no document is labelled good.
+    Texts labelled bad are not needed and count as unlabelled.  None if no
+    document is labelled good.
     """
     judged = labels.select(F.col(id).alias("of"), F.col(quality).alias("good")).groupBy("of").agg(F.max("good").alias("good"))
     told = judged.agg(F.count("good"), F.avg("good")).first()
@@ -122,7 +144,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id:
     if not known.any() or known.all():
         return None
     features = np.array(found["features"].tolist())
-    return QualityModel(features[known], features[~known], float(told[1]))
+    return QualityModel(features[known], features[~known], class_prior(features[known], features[~known]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tether.llm.tables import free_names, table, widened
 from tether.llm.words import blocks, mix, window_hashes, window_texts, words_of
 
+BLOCK_BYTES = 4 << 20  # repeats within a block of text are settled there and not shuffled
 WINDOW = 13
 GRAM = 4
 BUCKETS = 32  # at least
@@ -52,7 +53,7 @@ def _count_windows(width: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             words = words_of(block["text"])
             at, _ = window_texts(words, width)
             if len(at):
@@ -87,7 +88,7 @@ def _hash_windows(width: int, divisions: np.ndarray):
         return (bucket, known, *_runs(ids, hashes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             block = block.sort_by("id")
             words = words_of(block["text"])
             at, text = window_texts(words, width)
@@ -152,7 +153,7 @@ def _cut(width: int, text: str, gone: str, n_words: str, n_removed: str):
     """Drop each text's words that a repeated window covers, with the white space after them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, BLOCK_BYTES):
             words = words_of(block[text])
             drop = np.zeros(len(words.starts) + 1, np.int64)
             lists = block[gone].to_pylist()
@@ -203,7 +204,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, id: str = "doc_
 
     Hashes have 64 bits: among n windows about n**2 / 2**65 collide by chance.
     """
-    gone, n_words, n_removed = free_names(docs, "repeated_hashes", "n_words", "n_removed")
+    gone, of, n_words, n_removed = free_names(docs, "repeated_hashes", "of", "n_words", "n_removed")
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(BUCKETS, -(-size // BUCKET_TEXT_BYTES))
@@ -214,7 +215,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, id: str = "doc_
         .groupBy("id")
         .agg(F.collect_list("hashes").alias(gone))
     )
-    joined = docs.join(repeated.withColumnRenamed("id", "_of"), docs[id].cast("long") == F.col("_of"), "left").drop("_of")
+    joined = docs.join(repeated.select(F.col("id").alias(of), gone), docs[id].cast("long") == F.col(of), "left").drop(of)
     schema = widened(docs, (n_words, T.LongType()), (n_removed, T.LongType()))
     return joined.mapInArrow(_cut(window, text, gone, n_words, n_removed), schema)
 

@@ -17,7 +17,7 @@ from tether.llm.words import U64, blocks, mix
 from tether.settings import scratch_path, written
 
 SEQUENCE = 2048
-SHARD_SEQUENCES = 8192
+SHARD_SEQUENCES = 1024  # 4 MB
 ROUNDS = 4
 
 
@@ -49,19 +49,19 @@ def _cut(tokenizer: str, size: int, kind: type, id_text: str):
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
             nonlocal done
-            packed = [codec().compress(s.tobytes(), asbytes=True) for s in ids.reshape(-1, size - 1)]
+            packed = [codec().compress(s.tobytes(), asbytes=True) for s in ids.reshape(-1, size)]
             at = np.arange(done, done + len(packed))
             done += len(packed)
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(packed), part, np.int64)), pa.array(at), pa.array(packed, pa.binary())], ["part", "nth", "ids"])
 
         for block in blocks(batches, id_text):
             left = np.append(left, encoder(tokenizer).encode(block[id_text])[0].astype(kind))
-            whole = len(left) // (size - 1) * (size - 1)
+            whole = len(left) // size * size
             if whole:
                 yield rows(left[:whole])
                 left = left[whole:]
         if len(left):
-            yield rows(np.append(left, np.full(size - 1 - len(left), END, kind)))
+            yield rows(np.append(left, np.full(size - len(left), END, kind)))
 
     return run
 
@@ -80,10 +80,10 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, key: int =
     """Write the documents' token ids as sequences of ``size`` in a keyed random order; returns their number.
 
     Ids of whole texts (null: none), each closed by id 2, run on through the
-    sequences of a task.  Every sequence also ends with id 2, which serves the
-    writer as record separator, so a record takes exactly ``size`` little-endian
-    ids of 2 bytes (4 for vocabularies above 65,536).  Slot k lies in folder
-    shard=k // 8192 at record k % 8192: a reader can start or resume at any slot
+    sequences of a task; only a task's last one is filled up with id 2.  A record
+    takes exactly ``size`` little-endian ids of 2 bytes (4 for vocabularies above
+    65,536) and one more id 2, the writer's record separator.  Slot k lies in folder
+    shard=k // 1024 at record k % 1024: a reader can start or resume at any slot
     and read on sequentially.
     """
     spark = docs.sparkSession
@@ -102,7 +102,7 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, key: int =
     placed = placed.withColumn("shard", F.floor(F.col("slot") / SHARD_SEQUENCES)).repartitionByRange("shard")
     ends = "".join(chr(b) for b in np.array([END], kind).tobytes())
     (
-        placed.mapInArrow(_unpack((size - 1) * np.dtype(kind).itemsize), "shard long, slot long, ids binary")
+        placed.mapInArrow(_unpack(size * np.dtype(kind).itemsize), "shard long, slot long, ids binary")
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("ids").cast("string").alias("value"))
         .write.partitionBy("shard").option("lineSep", ends).text(path)
@@ -112,10 +112,10 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, key: int =
 
 def read_training_order(spark: SparkSession, path: str, first: int = 0, size: int = SEQUENCE, id_bytes: int = 2) -> DataFrame:
     """Sequences from slot ``first`` on: [slot, shard, offset (bytes in the shard), ids_crc32]."""
-    stride = size * id_bytes
+    length, stride = size * id_bytes, (size + 1) * id_bytes  # a separator follows each record
     at = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
     # A lambda that named the column would copy the whole file for each record.
-    sums = F.transform(F.array("content"), lambda data: F.transform(at, lambda n: F.crc32(F.substring(data, n * stride + 1, F.lit(stride)))))[0]
+    sums = F.transform(F.array("content"), lambda data: F.transform(at, lambda n: F.crc32(F.substring(data, n * stride + 1, F.lit(length)))))[0]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0")
     files = files.withColumn("shard", F.regexp_extract("path", r"shard=(\d+)/", 1).cast("long"))
     records = files.where(F.col("shard") >= first // SHARD_SEQUENCES).select("shard", F.posexplode(sums).alias("n", "ids_crc32"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-BLOCK_BYTES = 4 << 20  # text bytes hashed at a time; arrays take about 60 times that
+BLOCK_BYTES = 1 << 20  # text bytes hashed at a time; arrays take about 60 times that
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -46,7 +46,7 @@ class _Powers:
     @classmethod
     def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, BLOCK_BYTES * 5 // 4)
+            size = n * 5 // 4
             inverse = pow(int(_STEP), -1, 1 << 64)
             for name, base in (("up", int(_STEP)), ("down", inverse)):
                 p = np.full(size, base, U64)
@@ -119,13 +119,13 @@ def window_texts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return at, text[at]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about BLOCK_BYTES of text, or a single longer text."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or a single longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes) // BLOCK_BYTES
+        part = np.cumsum(sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
