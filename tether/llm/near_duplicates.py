@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tether.llm.tables import free_names, table
-from tether.llm.words import U64, Words, blocks, mix, window_hashes, words_of
+from tether.llm.words import U64, Words, blocks, distinct, mix, window_hashes, words_of
 from tether.operators.graph import connected_components
 from tether.settings import written
 
@@ -36,7 +36,7 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     out = []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if b - a >= width:
-            out.append(np.unique(hashes[a : b - width + 1]))
+            out.append(distinct(hashes[a : b - width + 1]))
         elif b > a:
             out.append(mix(window_hashes(words.hashes[a:b], b - a) + U64(b - a)))
         else:

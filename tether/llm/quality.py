@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tether.llm.tables import free_names, table, widened
-from tether.llm.words import blocks, words_of
+from tether.llm.words import blocks, distinct, words_of
 
 SAMPLE = 10_000  # documents to learn from, about, of each kind
 HIDDEN = 12
@@ -41,9 +41,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     last = words.data[words.ends - 1] if len(text) else np.zeros(0, np.uint8)
     marked = (last < 128) & ~np.isin(last, np.frombuffer(b".,;:0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
     again = np.append(False, (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])) if len(text) else np.zeros(0)
-    distinct = np.array([len(np.unique(words.hashes[a:b])) for a, b in zip(words.first, words.first[1:])], float)
+    different = np.array([len(distinct(words.hashes[a:b])) for a, b in zip(words.first, words.first[1:])], float)
     columns += [per_text(length), np.sqrt(per_text(length.astype(float) ** 2)), per_text(marked), per_text(again)]
-    columns += [distinct / count, np.log1p(distinct)]
+    columns += [different / count, np.log1p(different)]
     return np.stack(columns, 1)
 
 

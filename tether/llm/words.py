@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-BLOCK_BYTES = 1 << 20  # text bytes hashed at a time; arrays take about 60 times that
+BLOCK_BYTES = 1 << 20  # text bytes whose words are held at a time
+SPAN = 1 << 16  # bytes hashed at a time: their arrays take 30 times that and fit a processor's cache
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -75,6 +76,23 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hash each word by its bytes alone, some words at a time."""
+    hashes = np.empty(len(starts), U64)
+    k = 0
+    while k < len(starts):
+        a = int(starts[k])
+        stop = max(k + 1, int(np.searchsorted(ends, a + SPAN, "right")))
+        size = int(ends[stop - 1]) - a
+        up, down = _Powers.to(size)
+        sums = np.zeros(size + 1, U64)
+        np.cumsum(codes[data[a : a + size]] * up[:size], out=sums[1:])
+        first = starts[k:stop] - a
+        hashes[k:stop] = (sums[ends[k:stop] - a] - sums[first]) * down[first]
+        k = stop
+    return mix(hashes)
+
+
 def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     """Hash the words of a string array (null: no words); A-Z count as a-z with fold_case."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -92,13 +110,18 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     start[edge] = inside[edge + 1]
     end[edge - 1] = inside[edge]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    up, down = _Powers.to(size)
-    sums = np.zeros(size + 1, U64)
-    np.cumsum((_BYTE_FOLDED if fold_case else _BYTE)[data] * up[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts]) if len(starts) else np.zeros(0, U64)
+    hashes = _word_hashes(data, starts, ends, _BYTE_FOLDED if fold_case else _BYTE)
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds), hashes)
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes, sorted (several times faster than ``np.unique``, which fills a hash table)."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Polynomial (Rabin-Karp) hash of every ``width`` consecutive word hashes."""
     n = len(hashes) - width + 1
