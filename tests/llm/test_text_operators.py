@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tether.llm import benchmark_leaks, near_duplicates, packing, quality, repeated_spans, training_order
+from tether.llm import benchmark_leaks, near_duplicates, packing, quality, repeated_spans, training_order, words
 from tether.llm.tokens import TokenEncoder, word_bpe_file
 
 DOCS = "doc_id long, text string, score int, value string"
@@ -210,6 +210,44 @@ def test_short_and_unspaced_items_are_found(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 0), (2, 2, 15, 2), (2, 5, 2, 0)]
 
 
+def _fewest_edits(item, text):
+    """Word edits that turn the item into some stretch of the text."""
+    row = [0] * (len(text) + 1)
+    for k, word in enumerate(item):
+        new = [k + 1]
+        for j, other in enumerate(text):
+            new.append(min(row[j + 1] + 1, new[j] + 1, row[j] + (word != other)))
+        row = new
+    return min(row)
+
+
+def test_short_items_equal_brute_force(spark):
+    draw = random.Random(11)
+    make = lambda n: [draw.choice("abcdef") for _ in range(n)]
+    items = [make(n) for n in range(1, 8) for _ in range(4)]
+    texts = [make(draw.randint(0, 25)) for _ in range(150)]
+    expected = set()
+    for i, text in enumerate(texts):
+        for k, item in enumerate(items):
+            edits = _fewest_edits(item, text)
+            if edits <= len(item) // 5:
+                expected.add((i, k, len(item), edits))
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = list(map(tuple, benchmark_leaks.benchmark_leaks(rows, bench).collect()))
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_words_do_not_depend_on_their_place(monkeypatch):
+    texts = pa.array(["one two  three", None, "", "x" * 500 + " one", " TWO\tthree é漢 ", "three"])
+    whole = words.words_of(texts, fold_case=True)
+    monkeypatch.setattr(words, "SPAN", 7)
+    pieces = words.words_of(texts, fold_case=True)
+    assert (whole.hashes == pieces.hashes).all() and whole.counts.tolist() == [3, 0, 0, 2, 3, 1]
+    one, two, three, _, again, two_again, three_again, _, last = whole.hashes.tolist()
+    assert one == again and two == two_again and three == three_again == last and len({one, two, three}) == 3
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tether.llm.tables import free_names, table
-from tether.llm.words import U64, Words, blocks, window_hashes, window_texts, words_of
+from tether.llm.words import U64, Words, blocks, mix, words_of
 from tether.settings import written
 
 EDITS = 0.2  # edited words, as a share of the item's words
-SHORTEST = 8  # items with fewer words are searched word for word only
+SHORTEST = 8  # items with fewer words are looked up with at most one word edited
 LONGEST = 64  # longer items are searched by several windows of this size
 REPEATS = 24  # random walks per window size
 SAMPLED = 3  # steps of a walk whose words make its key
@@ -42,13 +42,13 @@ class _Items:
         keep = np.flatnonzero(words.counts >= SHORTEST)
         self.ids = [rows[k]["id"] for k in keep]
         self.words = [words.hashes[words.first[k] : words.first[k + 1]] for k in keep]
-        self.short = {}  # by number of words: sorted hashes of whole items, and their ids
+        self.short = {}  # by number of words and the word left out, if any: sorted keys, and the ids of their items
         for n in range(1, SHORTEST):
             few = np.flatnonzero(words.counts == n)
-            if len(few):
-                keys = window_hashes(words.hashes, n)[words.first[few]]
+            for without in (None, *range(n)) if len(few) else ():
+                keys = sequence_keys(words.hashes, words.first[few], n, without)
                 order = np.argsort(keys)
-                self.short[n] = keys[order], np.array([rows[k]["id"] for k in few[order]], np.int64)
+                self.short[n, without] = keys[order], np.array([rows[k]["id"] for k in few[order]], np.int64)
         self.known = np.zeros(1 << 22, bool)  # by 22 bits of a word's hash
         self.known[(words.hashes >> U64(42)).astype(np.int64)] = True
         sizes = [SHORTEST]
@@ -69,6 +69,15 @@ class _Items:
             self.windows[size] = [(k[o], item[o], at[o]) for k, o in zip(keys, order)]
 
 
+def sequence_keys(words: np.ndarray, starts: np.ndarray, size: int, without: int | None = None) -> np.ndarray:
+    """A hash of each run of ``size`` words, as if its word number ``without`` were not there."""
+    keys = np.zeros(len(starts), U64)
+    for k in range(size):
+        if k != without:
+            keys = keys * U64(0x9E3779B97F4A7C15) + words[starts + k]
+    return mix(keys)
+
+
 def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, repeat: int) -> np.ndarray:
     """Keys of windows of ``size`` words: the words a random walk reads at a few sampled steps.
 
@@ -154,23 +163,45 @@ def _search(items: _Items, edits: float):
                     best[t, k] = min(best.get((t, k), n), int(d))
         return best
 
-    def exact(words) -> list[tuple[int, int, int, int]]:
-        """(text, item id, item's words, 0) of short items that a text holds word for word."""
-        found = []
-        for n, (keys, ids) in items.short.items():
-            at, text = window_texts(words, n)
-            own = window_hashes(words.hashes, n)[at]
+    def short(words, text) -> list[tuple[int, int, int, int]]:
+        """(text, item id, item's words, edits) of short items that a text holds with at most one edit."""
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        count = np.append(0, np.cumsum(items.known[(words.hashes >> U64(42)).astype(np.int64)]))
+
+        def look_up(n: int, left_out: int | None, size: int, without: int | None) -> None:
+            """Runs of ``size`` words less one that equal items of ``n`` words less one."""
+            starts = len(text) - size + 1
+            if starts <= 0 or size == 0:
+                return
+            enough = size - (without is not None)
+            at = np.flatnonzero((count[size:] - count[:-size] >= enough) & (text[:starts] == text[size - 1 :]))
+            keys, ids = items.short[n, left_out]
+            own = sequence_keys(words.hashes, at, size, without)
             low, high = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
             hit = np.flatnonzero(high > low)
-            for t, a, b in np.unique(np.stack([text[hit], low[hit], high[hit]], 1), axis=0).tolist():
-                found += [(t, i, n, 0) for i in ids[a:b].tolist()]
-        return found
+            edited = int(left_out is not None or without is not None)
+            for t, a, b in np.unique(np.stack([text[at[hit]], low[hit], high[hit]], 1), axis=0).tolist():
+                for i in ids[a:b].tolist():
+                    best[t, i] = min(best.get((t, i), (edited, n)), (edited, n))
+
+        for n in [n for n, left_out in items.short if left_out is None]:
+            look_up(n, None, n, None)
+            if int(edits * n) < 1:
+                continue
+            for k in range(n):
+                look_up(n, k, n - 1, None)  # a word dropped
+            for k in range(1, n - 1):
+                look_up(n, k, n, k)  # changed; at either end that is a word dropped
+            for k in range(1, n):
+                look_up(n, None, n + 1, k)  # added
+        return [(t, i, n, edited) for (t, i), (edited, n) in sorted(best.items())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             words = _words(block["text"])
-            best = verify(words, candidates(words, words.text_of_word()))
-            rows = [(t, items.ids[k], len(items.words[k]), d) for (t, k), d in sorted(best.items())] + exact(words)
+            text = words.text_of_word()
+            best = verify(words, candidates(words, text))
+            rows = [(t, items.ids[k], len(items.words[k]), d) for (t, k), d in sorted(best.items())] + short(words, text)
             if rows:
                 t, ids, n, d = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -191,7 +222,8 @@ def benchmark_leaks(
     size share a key with it when random walks over both read the same words at
     sampled steps; ``REPEATS`` walks find nearly every leak, and each candidate
     is confirmed by its exact edit distance.  Items below ``SHORTEST`` words
-    match word for word only; null or empty texts and rows without an id never do.  A benchmark of more than
+    are looked up instead, whole and with each word left out: all are found, with one edit at most
+    where ``edits`` allows any.  Null or empty texts and rows without an id never match.  A benchmark of more than
     ``ITEM_BYTES`` is searched in several passes over the documents.
 
     Returns [id, item id, item_words, edits], each pair once per document row.

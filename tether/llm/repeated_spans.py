@@ -202,7 +202,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, id: str = "doc_
     words and stay null.  Rows without an id are never cut and count as no
     one's earlier copy; rows sharing an id count as one document.
 
-    Hashes have 64 bits: among n windows about n**2 / 2**65 collide by chance.
+    Hashes have 64 bits, and only windows of one bucket or block are compared.
+    So of n windows about n * BUCKET_WINDOWS / 2**65 are taken for another by
+    chance: three in 100 TB of text.
     """
     gone, of, n_words, n_removed = free_names(docs, "repeated_hashes", "of", "n_words", "n_removed")
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
