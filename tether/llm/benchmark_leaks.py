@@ -20,6 +20,7 @@ SHORTEST = 8  # items with fewer words are looked up with at most one word edite
 LONGEST = 64  # longer items are searched by several windows of this size
 REPEATS = 24  # random walks per window size
 SAMPLED = 3  # steps of a walk whose words make its key
+BLOCK_BYTES = 4 << 20  # document text searched at a time; smaller blocks repeat the fixed work of each walk more often
 ITEM_BYTES = 16 << 20  # benchmark text searched in one pass over the documents
 
 _PAD = U64(0x7A3D)
@@ -197,7 +198,7 @@ def _search(items: _Items, edits: float):
         return [(t, i, n, edited) for (t, i), (edited, n) in sorted(best.items())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             words = _words(block["text"])
             text = words.text_of_word()
             best = verify(words, candidates(words, text))
