@@ -204,3 +204,13 @@ def test_rule_counts_without_pairs_equal_rule_counts_of_pairs(spark):
     want = {r["rule"]: r["violations"] for r in constraint_check(link_records(v, ref), users).collect()}
     assert got == want
     assert got["unknown_user_id"] > 0 and got["id_out_of_range"] > 0 and got["repeated_id"] > 0
+
+
+def test_hot_keys_are_exact_and_counted_without_their_texts(spark):
+    from tether.operators.link import hot_keys
+
+    rows = spark.createDataFrame([("a", None)] * 5 + [(None, "a")] * 2 + [("b", "c")] * 3, "k string, l string")
+    assert {tuple(r) for r in hot_keys(rows, ["k", "l"], 3).collect()} == {("a", None, 5)}
+    none = hot_keys(rows, ["k", "l"], 5)
+    assert none.isEmpty() and none.columns == ["k", "l", "count"]
+    assert "Exchange" not in none._jdf.queryExecution().executedPlan().toString()

@@ -82,3 +82,12 @@ def test_export_replaces_the_earlier_one(spark, scratch):
 def test_first_incremental_run_links_every_page(spark, data_root, scratch):
     folder = str(data_root / "sf0.001")
     assert linking.run_incremental(spark, folder, scratch).count() == linking.reconcile_vendor_users(spark, folder).count()
+
+
+def test_a_run_exports_its_rows_compressed(spark, data_root, scratch):
+    from tether.sinks.tables import read_json_export
+
+    rows = linking.run_job(spark, str(data_root / "sf0.001"), scratch)["rows"]
+    out = os.path.join(scratch, "vendor_user_json")
+    assert all(f.endswith(".gz") for f in os.listdir(out) if f.startswith("part-"))
+    assert read_json_export(spark, out).count() == rows.count()

@@ -150,8 +150,8 @@ def report_run(run: LinkRun, out_dir: str, load_time: datetime.datetime | None =
     The vendor records and the linked rows are each written once; the counts
     are observed while they are written, and every later step reads those
     copies.  The rows enter ``out_dir/vendor_user`` with the load time, once
-    however often the same load time is given, and replace the JSON Lines under
-    ``out_dir/vendor_user_json``.  Returns the summary, stage counts, rule
+    however often the same load time is given, and replace the gzipped JSON Lines
+    under ``out_dir/vendor_user_json``.  Returns the summary, stage counts, rule
     counts, sample and the loaded ``rows``.
     """
     spark, load_time = run.spark, load_time or datetime.datetime.now().replace(microsecond=0)
@@ -162,7 +162,7 @@ def report_run(run: LinkRun, out_dir: str, load_time: datetime.datetime | None =
     violations = {r["rule"]: r["violations"] for r in metrics.constraint_check(linked, run.inputs.users).collect()}
     log.info("vendor_user rule violations before load: %s", violations)
     loaded = append_vendor_user(linked, os.path.join(out_dir, "vendor_user"), load_time)
-    export_json_lines(linked, os.path.join(out_dir, "vendor_user_json"))
+    export_json_lines(linked, os.path.join(out_dir, "vendor_user_json"), compression="gzip")
     counts = {"total_users": run.inputs.users.count(), **records.get, **links.get}
     return {
         "summary": {c: counts[c] for c in metrics.SUMMARY_COLUMNS},

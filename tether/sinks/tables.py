@@ -36,9 +36,9 @@ def append_vendor_user_jdbc(
     with_load_time(enriched, load_time).write.jdbc(url, table, mode="append", properties=properties)
 
 
-def export_json_lines(enriched: DataFrame, path: str) -> str:
+def export_json_lines(enriched: DataFrame, path: str, compression: str = "none") -> str:
     """Write every enriched row as one JSON line under ``path``, replacing an earlier export."""
-    replace_text(enriched.select(rows_to_json(ENRICHED_COLUMNS).alias("value")), path)
+    replace_text(enriched.select(rows_to_json(ENRICHED_COLUMNS).alias("value")), path, compression)
     return path
 
 
