@@ -99,6 +99,7 @@ def test_repeated_spans_digest(spark, data_root):
 @pytest.mark.parametrize("part", [1000, 10])
 def test_near_duplicates(docs, texts, monkeypatch, part):
     monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", part)  # 10 splits the large group into parts
+    monkeypatch.setattr(near_duplicates, "NODE_DOCUMENTS", part)
     sets = {}
     for i, t in texts:
         w = [x.lower() for x in _split(t)]
@@ -124,6 +125,18 @@ def test_estimates_rarely_drop_a_pair_at_the_threshold(percent):
     assert sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in low) < 0.0005
 
 
+def test_near_copies_are_linked_with_a_leader_instead_of_branching_further(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_DOCUMENTS", 50)
+    branch, further = near_duplicates._branch, []
+    monkeypatch.setattr(near_duplicates, "_branch", lambda levels, trees: further.append(trees is None) or branch(levels, trees))
+    draw = random.Random(4)
+    base = [f"w{k}" for k in range(300)]
+    copies = [base[:k] + [f"x{i}"] + base[k + 1 :] for i, k in enumerate(draw.choices(range(300), k=200))]
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs, 3, 85).collect()} == {0}
+    assert further == [False]
+
+
 def test_pages_of_a_template_are_not_compared_all_with_all(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART_DOCUMENTS", 10)
     real = near_duplicates._confirm

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ VALUES = 64  # minwise values of a document
 TREES = 3
 BACKGROUND = 0.02  # similarity of unrelated documents, which sets how deep trees branch
 NODE_DOCUMENTS = 1000  # a node up to this size is compared exhaustively
-DEEPER = 3  # further levels for larger nodes
+DEEPER = 3  # further levels for larger nodes with more than so many documents far from their leader
 PART_DOCUMENTS = 1000  # a group beyond this is confirmed in parts
 GUIDES = 8  # documents of a large group that visit each of its parts
 SLOTS = 1 << 18  # counters that tell rare shingles from common ones
@@ -280,37 +281,66 @@ def _links_of_others(members: DataFrame, width: int, percent: int) -> DataFrame:
     return written(pairs.mapInArrow(_confirm_pairs(width, percent), _EDGES), "links")
 
 
+def _near_leader(least: float):
+    """Whether each document of a node is too far from the node's leader to be linked with it (``other``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                other = (_values(batch["values"]) == _values(batch["led"])).mean(1) < least
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "size", "leader", "id")), pa.array(other)], ["node", "size", "leader", "id", "other"])
+
+    return run
+
+
 def _candidate_edges(reps: DataFrame, threshold: float) -> DataFrame:
-    """Spanning edges between documents that some tree node holds together and whose estimates are near."""
+    """Spanning edges between documents that some tree node holds together and whose estimates are near.
+
+    In a large node, documents near its leader are linked with that; only the
+    others still meet all of the node, part by part.  Where these are many as
+    well, the node branches further.
+    """
     count = reps.count()
     depth = max(2, math.ceil(math.log(max(count, 2) * 10) / -math.log(BACKGROUND)))
-    rows = reps.select("id", "values").mapInArrow(_branch(depth, TREES), "node long, id long")
-    compared = []
+    values, least = reps.select("id", "values"), threshold - SLACK
+
+    def compare(rows: DataFrame) -> DataFrame:
+        tasks = max(8, -(-rows.count() // 20_000))
+        return rows.join(values, "id").withColumn("task", F.pmod("node", F.lit(tasks))).groupBy("task").applyInArrow(_compare_nodes(least), _EDGES)
+
+    rows = values.mapInArrow(_branch(depth, TREES), "node long, id long")
+    edges = []
     for levels in (DEEPER, 0):
-        nodes = rows.distinct().groupBy("node").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"))
+        # Any member may lead; the node's own hash picks it, so that no document leads them all.
+        leader = F.min(F.col("id").bitwiseXOR(F.col("node"))).alias("leader")
+        nodes = rows.groupBy("node").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who"), leader)
         # Nodes holding the same documents are compared once.
-        nodes = nodes.where("size > 1").groupBy("size", "who").agg(F.min("node").alias("node"))
-        held = written(rows.distinct().join(nodes.select("node", "size"), "node"), "nodes")
-        small, large = held.where(F.col("size") <= NODE_DOCUMENTS), held.where(F.col("size") > NODE_DOCUMENTS)
-        tasks = max(8, -(-small.count() // 20_000))
-        compared.append(
-            small.join(reps.select("id", "values"), "id")
-            .withColumn("task", F.pmod("node", F.lit(tasks)))
-            .groupBy("task")
-            .applyInArrow(_compare_nodes(threshold - SLACK), _EDGES)
-        )
+        nodes = nodes.where("size > 1").groupBy("size", "who").agg(F.min(F.struct("node", "leader")).alias("n"))
+        nodes = nodes.select("n.node", "size", F.col("n.leader").bitwiseXOR(F.col("n.node")).alias("leader"))
+        held = written(rows.join(nodes, "node"), "nodes")
+        edges.append(compare(held.where(F.col("size") <= NODE_DOCUMENTS).select("node", "id")))
+        large = held.where(F.col("size") > NODE_DOCUMENTS)
         if large.isEmpty():
             break
+        led = large.join(values, "id").join(values.select(F.col("id").alias("leader"), F.col("values").alias("led")), "leader")
+        led = written(led.mapInArrow(_near_leader(least), "node long, size long, leader long, id long, other boolean"), "led")
+        edges.append(led.where("not other").select(F.col("leader").alias("a"), F.col("id").alias("b")))
+        others = written(led.where("other").groupBy("node").agg(F.count("*").alias("others")), "others")
+        few, many = others.where(F.col("others") <= NODE_DOCUMENTS), others.where(F.col("others") > NODE_DOCUMENTS)
+        parts = F.ceil(F.col("size") / NODE_DOCUMENTS).cast("int")
+        own = F.pmod(F.xxhash64("id"), parts).cast("int")
+        visits = F.when(F.col("other"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
+        met = led.join(few, "node", "left_semi").select("id", "node", F.explode(visits).alias("part"))
+        edges.append(compare(met.select("id", F.xxhash64("node", "part").alias("node"))))
+        if many.isEmpty():
+            break
+        crowded = led.join(many, "node", "left_semi").select("node", "id")
         if levels:
-            rows = large.join(reps.select("id", "values"), "id").select("node", "id", "values").mapInArrow(_branch(levels, None), "node long, id long")
+            rows = crowded.join(values, "id").select("node", "id", "values").mapInArrow(_branch(levels, None), "node long, id long")
         else:
             # Still crowded after so many common values: link all, confirm below.
-            stars = large.groupBy("node").agg(F.min("id").alias("a"))
-            compared.append(large.join(stars, "node").select("a", F.col("id").alias("b")))
-    edges = compared[0]
-    for more in compared[1:]:
-        edges = edges.union(more)
-    return edges
+            edges.append(led.join(many, "node", "left_semi").select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    return functools.reduce(DataFrame.union, edges)
 
 
 def _confirmed_edges(texts: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
