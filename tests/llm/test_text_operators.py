@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -89,6 +90,19 @@ def test_no_bucket_takes_most_of_the_repeated_windows(spark, monkeypatch):
     assert sum(windows.values()) > 10_000 and max(windows.values()) < 1000
 
 
+def test_a_bucket_is_compared_in_bounded_memory():
+    """Made-up hashes: 40 documents with 50,000 windows each, of which the last has those of the first."""
+    hashes = words.mix(np.arange(1_950_000, dtype=np.uint64)).reshape(39, -1)
+    rows = [{"bucket": 0, "known": False, **dict(zip(("ids", "counts", "hashes"), repeated_spans._runs(np.full(50_000, k), hashes[k % 39])))} for k in range(40)]
+    group = pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), *[(c, pa.binary()) for c in ("ids", "counts", "hashes")]]))
+    tracemalloc.start()
+    found = repeated_spans._repeated(group)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(r["id"], set(np.frombuffer(r["hashes"], np.uint64))) for r in found.to_pylist()] == [(39, set(hashes[0]))]
+    assert most < 3 * group.nbytes, (most, group.nbytes)
+
+
 def test_repeated_spans_digest(spark, data_root):
     folder = str(data_root / "sf0.001")
     row = repeated_spans.repeated_spans_digest(spark, folder).where("n_removed = 0").first()

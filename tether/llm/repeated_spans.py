@@ -19,6 +19,7 @@ GRAM = 4
 BUCKETS = 32  # at least
 BUCKET_TEXT_BYTES = 24 << 20  # text whose windows one grouping task compares
 BUCKET_WINDOWS = BUCKET_TEXT_BYTES // 4  # a bucket with more is divided
+SORTED_WINDOWS = 1 << 19  # about so many are compared at a time, in a fraction of a bucket's memory
 
 _BUCKETED = "bucket long, known boolean, ids binary, counts binary, hashes binary"
 _COUNTED = "bucket long, windows long"
@@ -41,6 +42,19 @@ def _buckets(words: np.ndarray, width: int, buckets: int) -> np.ndarray:
     return (mix(least) % np.uint64(buckets)).astype(np.int64)
 
 
+def _windows(block: pa.RecordBatch, width: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, hash and bucket of each window in a block, whose words are held a part at a time."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for part in blocks(iter([block]), "text"):
+        words = words_of(part["text"])
+        at, text = window_texts(words, width)
+        if len(at):
+            ids = part["id"].to_numpy(zero_copy_only=False)[text]
+            found.append((ids, window_hashes(words.hashes, width)[at], _buckets(words.hashes, width, buckets)[at]))
+    ids, hashes, buckets_of = map(np.concatenate, zip(*found))
+    return ids, hashes, buckets_of
+
+
 def _runs(ids: np.ndarray, hashes: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Hashes with their documents, a run of equal ids stored once."""
     cut = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else np.zeros(0, int)
@@ -54,11 +68,9 @@ def _count_windows(width: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for block in blocks(batches, "text", BLOCK_BYTES):
-            words = words_of(block["text"])
-            at, _ = window_texts(words, width)
-            if len(at):
-                once = np.unique(window_hashes(words.hashes, width)[at], return_index=True)[1]
-                counts += np.bincount(_buckets(words.hashes, width, buckets)[at[once]], minlength=buckets)
+            _, hashes, buckets_of = _windows(block, width, buckets)
+            once = np.unique(hashes, return_index=True)[1]
+            counts += np.bincount(buckets_of[once], minlength=buckets)
         full = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(full, pa.int64()), pa.array(counts[full])], ["bucket", "windows"])
 
@@ -67,7 +79,7 @@ def _count_windows(width: int, buckets: int):
 
 def _divisions(source: DataFrame, width: int, buckets: int) -> np.ndarray:
     """Into how many each bucket is divided: a frequent phrase can draw many different windows into one."""
-    counted = source.select("text").mapInArrow(_count_windows(width, buckets), _COUNTED).groupBy("bucket").agg(F.sum("windows").alias("windows"))
+    counted = source.mapInArrow(_count_windows(width, buckets), _COUNTED).groupBy("bucket").agg(F.sum("windows").alias("windows"))
     divisions = np.ones(buckets, np.int64)
     for bucket, windows in counted.where(F.col("windows") > BUCKET_WINDOWS).collect():
         divisions[bucket] = -(-windows // BUCKET_WINDOWS)
@@ -89,14 +101,9 @@ def _hash_windows(width: int, divisions: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", BLOCK_BYTES):
-            block = block.sort_by("id")
-            words = words_of(block["text"])
-            at, text = window_texts(words, width)
-            if not len(at):
+            ids, hashes, buckets_of = _windows(block.sort_by("id"), width, buckets)
+            if not len(ids):
                 continue
-            ids = block["id"].to_numpy(zero_copy_only=False)[text]
-            hashes = window_hashes(words.hashes, width)[at]
-            buckets_of = _buckets(words.hashes, width, buckets)[at]
             buckets_of += buckets * (hashes % divisions[buckets_of].astype(np.uint64)).astype(np.int64)
             order = np.argsort(hashes, kind="stable")  # ids ascend, so the first of equals is the smallest
             h, i = hashes[order], ids[order]
@@ -123,23 +130,29 @@ def _hash_windows(width: int, divisions: np.ndarray):
 
 def _repeated(group: pa.Table) -> pa.Table:
     """Of one bucket's windows, those that a document with a smaller id holds too."""
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    ids, hashes = [], []
-    for row in group.to_pylist():
-        i = np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.uint32))
-        h = np.frombuffer(row["hashes"], np.uint64)
-        if row["known"]:
-            found.append((i, h))
-        else:
-            ids.append(i)
-            hashes.append(h)
-    if ids:
-        i, h = np.concatenate(ids), np.concatenate(hashes)
+    rows = []
+    for known, *data in zip(*(group[c] for c in ("known", "ids", "counts", "hashes"))):
+        ids, counts, hashes = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(data, (np.int64, np.uint32, np.uint64)))
+        rows.append((known.as_py(), ids, counts, hashes))
+    found = [(np.repeat(ids, counts), hashes) for known, ids, counts, hashes in rows if known]
+    rows = [row for row in rows if not row[0]]
+    parts = 1 << (sum(len(hashes) for *_, hashes in rows) // SORTED_WINDOWS).bit_length()
+    for part in range(parts):  # equal windows end in the same bits
+        i, h = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for _, ids, counts, hashes in rows:
+            at = np.flatnonzero(hashes & np.uint64(parts - 1) == part)
+            i.append(np.repeat(ids, counts)[at])
+            h.append(hashes[at])
+        i, h = np.concatenate(i), np.concatenate(h)
+        if not len(h):
+            continue
         order = np.argsort(h)
         h, i = h[order], i[order]
         start = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
         least = np.repeat(np.minimum.reduceat(i, start), np.diff(np.append(start, len(h))))
         found.append((i[i > least], h[i > least]))
+    if not found:
+        return pa.table({"id": pa.array([], pa.int64()), "hashes": pa.array([], pa.binary())})
     i = np.concatenate([f[0] for f in found])
     h = np.concatenate([f[1] for f in found])
     order = np.argsort(i, kind="stable")
@@ -153,7 +166,7 @@ def _cut(width: int, text: str, gone: str, n_words: str, n_removed: str):
     """Drop each text's words that a repeated window covers, with the white space after them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text, BLOCK_BYTES):
+        for block in blocks(batches, text):
             words = words_of(block[text])
             drop = np.zeros(len(words.starts) + 1, np.int64)
             lists = block[gone].to_pylist()
