@@ -15,7 +15,7 @@ from tests.compare import normalized
 from tests.test_pages import at, body, log, rec
 from tether.operators.metrics import constraint_check
 from tether.plans import history, linking, publishing, streams
-from tether.sinks.loads import TABLE_DDL, finished_loads, read_vendor_user
+from tether.sinks.loads import TABLE_DDL, finish_load, finished_loads, read_vendor_user, stage_load
 from tether.sinks.versions import folders, latest_version, move
 from tether.sources.tables import read_landed
 
@@ -172,3 +172,38 @@ def test_without_faults_nothing_is_set_aside(spark, data_root, scratch):
     run = publishing.run_with_quarantine(spark, folder, scratch)
     assert run["set_aside"].isEmpty()
     assert normalized(run["rows"].drop("create_date").collect()) == normalized(linking.reconcile_vendor_users(spark, folder).collect())
+
+
+class AnswersTwice:
+    """A made-up API that may give two responses to one request."""
+
+    def __init__(self, responses):
+        self.responses = responses
+
+    def last_page(self):
+        return 1
+
+    def request(self, pages):
+        return self.responses.join(pages, "page").select("page", "status", "fetched_at", "body")
+
+
+@pytest.mark.parametrize("twice", [False, True])
+def test_fetched_bodies_are_moved_only_where_a_page_answered_twice(spark, scratch, monkeypatch, twice):
+    runs, report = [], linking.report_run
+    monkeypatch.setattr(linking, "report_run", lambda run, *rest: runs.append(run.vendor) or report(run, *rest))
+    rows = [(0, 200, at(1), body(0, [rec(1)])), (1, 200, at(2), body(1, [rec(2)]))] + [(1, 200, at(3), body(1, [rec(3)]))] * twice
+    practices = spark.createDataFrame([(1, "north")], "id bigint, location string")
+    run = linking.run_from_sources(spark.createDataFrame([], USERS), practices, AnswersTwice(log(spark, rows)), scratch)
+    assert sorted(r["id"] for r in run["rows"].collect()) == [1, 2]
+    assert ("Exchange" in runs[0]._jdf.queryExecution().executedPlan().toString()) == twice
+
+
+def test_linked_rows_are_written_once_and_enter_the_table_last(spark, scratch):
+    table, time = f"{scratch}/vendor_user", dt.datetime(2017, 2, 2, 11)
+    rows = spark.createDataFrame([(1, *[None] * 10)], TABLE_DDL.rsplit(",", 1)[0])
+    staged, copy = stage_load(rows, table, time)
+    assert copy.collect() == rows.collect() and read_vendor_user(spark, table).isEmpty()
+    for _ in range(2):
+        finish_load(spark, staged, table, time)
+        assert read_vendor_user(spark, table, time).count() == 1
+    assert [tuple(r) for r in finished_loads(spark, table).collect()] == [(time, 1, 0)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tether.functions.dates import wall_time
 from tether.operators import metrics
 from tether.operators.link import link_records
-from tether.operators.pages import VENDOR_COLUMNS, vendor_records
+from tether.operators.pages import VENDOR_COLUMNS, records_of_used, vendor_records
 from tether.operators.users import (
     USER_COLUMNS,
     check_linkable_dates,
@@ -23,7 +23,8 @@ from tether.operators.users import (
 )
 from tether.plans.run import LinkRun
 from tether.settings import AS_OF, ENRICHED_COLUMNS, WINDOW_DAYS, scratch_path, work_dir, written
-from tether.sinks.tables import append_vendor_user, export_json_lines, read_json_export
+from tether.sinks.loads import finish_load, read_vendor_user, stage_load
+from tether.sinks.tables import append_vendor_user, export_json_lines, read_json_export, with_load_time
 from tether.sources.database import balanced_ranges
 from tether.sources.fetching import LOG_DDL, fetch_pages
 from tether.sources.tables import Inputs, read_landed
@@ -149,20 +150,23 @@ def report_run(run: LinkRun, out_dir: str, load_time: datetime.datetime | None =
 
     The vendor records and the linked rows are each written once; the counts
     are observed while they are written, and every later step reads those
-    copies.  The rows enter ``out_dir/vendor_user`` with the load time, once
-    however often the same load time is given, and replace the gzipped JSON Lines
-    under ``out_dir/vendor_user_json``.  Returns the summary, stage counts, rule
-    counts, sample and the loaded ``rows``.
+    copies.  The linked rows replace the gzipped JSON Lines under
+    ``out_dir/vendor_user_json``; then their copy itself enters
+    ``out_dir/vendor_user`` with the load time, once however often the same load
+    time is given.  Returns the summary, stage counts, rule counts, sample and
+    the loaded ``rows``.
     """
     spark, load_time = run.spark, load_time or datetime.datetime.now().replace(microsecond=0)
     users = run.user_ref  # stops here when a linkable user has no date
     records, links = Observation(), Observation()
     run.materialize_vendor(records)
-    linked = written(link_records(run.vendor, users).observe(links, *metrics.link_counts()), "linked")
+    table = os.path.join(out_dir, "vendor_user")
+    staged, linked = stage_load(link_records(run.vendor, users).observe(links, *metrics.link_counts()), table, load_time)
     violations = {r["rule"]: r["violations"] for r in metrics.constraint_check(linked, run.inputs.users).collect()}
     log.info("vendor_user rule violations before load: %s", violations)
-    loaded = append_vendor_user(linked, os.path.join(out_dir, "vendor_user"), load_time)
     export_json_lines(linked, os.path.join(out_dir, "vendor_user_json"), compression="gzip")
+    sample = [r["json"] for r in metrics.sample_matches(linked).collect()]
+    finish_load(spark, staged, table, load_time)
     counts = {"total_users": run.inputs.users.count(), **records.get, **links.get}
     return {
         "summary": {c: counts[c] for c in metrics.SUMMARY_COLUMNS},
@@ -170,8 +174,8 @@ def report_run(run: LinkRun, out_dir: str, load_time: datetime.datetime | None =
             run.inputs.practices.count(), counts["total_users"], run.joined.count(), counts["total_vendor_users"], counts["total_enriched"],
         ))),
         "violations": violations,
-        "sample": [r["json"] for r in metrics.sample_matches(linked).collect()],
-        "rows": loaded,
+        "sample": sample,
+        "rows": with_load_time(read_vendor_user(spark, table, load_time), load_time),
     }
 
 
@@ -214,7 +218,12 @@ def run_from_sources(
     check_linkable_dates(join_user_practices(users, practices))
     landed = os.path.join(out_dir, "responses", load_time.strftime("%Y-%m-%dT%H-%M-%S"))
     unanswered = fetch_pages(spark, api, landed, api.last_page(), attempts, wait)
-    run = LinkRun(Inputs(practices, users, spark.read.schema(LOG_DDL).parquet(landed)), as_of, days)
+    responses = spark.read.schema(LOG_DDL).parquet(landed)
+    run = LinkRun(Inputs(practices, users, responses), as_of, days)
+    used = responses.where(F.col("status") == 200)
+    # A page is asked until it answers, so there is nothing to choose and bodies stay in place, unless an API answers twice at once.
+    if used.groupBy("page").count().where(F.col("count") > 1).isEmpty():
+        run.vendor = records_of_used(used, as_of, days)
     return report_run(run, out_dir, load_time) | {"unanswered": unanswered}
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tether.functions.dates import wall_time
@@ -46,28 +46,59 @@ def finished_loads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_DDL).parquet(_ledger(path)).distinct()
 
 
+def _staging(spark: SparkSession, path: str) -> str:
+    """A new hidden folder in the table."""
+    make_folder(spark, path)
+    return f"{path.rstrip('/')}/_adding-{uuid.uuid4().hex}"
+
+
+def _part() -> Column:
+    """The name of a row's load: its time, without colons."""
+    return F.date_format("create_date", "yyyy-MM-dd'T'HH-mm-ss.SSSSSS").alias("load")
+
+
 def add_loads(rows: DataFrame, path: str) -> None:
     """Add rows to the table as one load for each ``create_date``; loads it already holds stay as they are."""
-    spark = rows.sparkSession
-    make_folder(spark, path)
-    staged = f"{path.rstrip('/')}/_adding-{uuid.uuid4().hex}"
-    # A load's folder is named by its time, without colons.
-    part = F.date_format("create_date", "yyyy-MM-dd'T'HH-mm-ss.SSSSSS").alias("load")
-    rows.select(*ENRICHED_COLUMNS, "create_date", part).write.partitionBy("load").parquet(staged)
+    staged = _staging(rows.sparkSession, path)
+    rows.select(*ENRICHED_COLUMNS, "create_date", _part()).write.partitionBy("load").parquet(staged)
+    _admit(rows.sparkSession, staged, path)
+
+
+def _admit(spark: SparkSession, staged: str, path: str) -> None:
+    """Move staged loads into the table, unless it holds them, and list them."""
     present = folders(spark, path)
     for name in folders(spark, staged):
         if name.startswith("load=") and name not in present:
             move(spark, f"{staged}/{name}", f"{path.rstrip('/')}/{name}")
     # Also lists a load that an interrupted run added without listing it.
-    listed = [r["load"] for r in finished_loads(spark, path).select(part).collect()]
+    listed = [r["load"] for r in finished_loads(spark, path).select(_part()).collect()]
     new = read_vendor_user(spark, path).where(~F.col("load").isin(listed)).groupBy("create_date")
     new.agg(F.count("*").alias("row_count"), F.count("user_id").alias("matches")).coalesce(1).write.mode("append").parquet(_ledger(path))
 
 
-def add_load(enriched: DataFrame, path: str, load_time: datetime.datetime) -> None:
-    """Add enriched rows, repeats kept, as the load of ``load_time``, unless that load has finished before."""
-    spark, at = enriched.sparkSession, F.col("create_date") == wall_time(load_time)
+def stage_load(enriched: DataFrame, path: str, load_time: datetime.datetime) -> tuple[str, DataFrame]:
+    """Write enriched rows where ``finish_load`` takes them from; return that folder and the rows read back.
+
+    They are no part of the table yet, so they can be checked without another copy.
+    """
+    spark = enriched.sparkSession
+    staged = _staging(spark, path)
+    part = f"{staged}/load={load_time.strftime('%Y-%m-%dT%H-%M-%S.%f')}"
+    enriched.select(*ENRICHED_COLUMNS, wall_time(load_time).alias("create_date")).write.parquet(part)
+    return staged, spark.read.schema(TABLE_DDL).parquet(part).select(*ENRICHED_COLUMNS)
+
+
+def finish_load(spark: SparkSession, staged: str, path: str, load_time: datetime.datetime) -> None:
+    """Let the staged rows into the table as the load of ``load_time``, unless that load has finished before."""
+    at = F.col("create_date") == wall_time(load_time)
     if finished_loads(spark, path).where(at).isEmpty():
-        add_loads(enriched.withColumn("create_date", wall_time(load_time)), path)
+        _admit(spark, staged, path)
         if finished_loads(spark, path).where(at).isEmpty():  # a load without rows
             spark.createDataFrame([(load_time, 0, 0)], LEDGER_DDL).write.mode("append").parquet(_ledger(path))
+
+
+def add_load(enriched: DataFrame, path: str, load_time: datetime.datetime) -> None:
+    """Add enriched rows, repeats kept, as the load of ``load_time``, unless that load has finished before."""
+    spark = enriched.sparkSession
+    if finished_loads(spark, path).where(F.col("create_date") == wall_time(load_time)).isEmpty():
+        finish_load(spark, stage_load(enriched, path, load_time)[0], path, load_time)
