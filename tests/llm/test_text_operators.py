@@ -7,6 +7,7 @@ import math
 import os
 import random
 import tracemalloc
+import weakref
 import zlib
 
 import numpy as np
@@ -298,3 +299,24 @@ def test_empty_tables(spark, docs):
     assert benchmark_leaks.benchmark_leaks(docs, items).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.drop_poor(docs, labels).count() == docs.count()
+
+
+def test_a_step_gives_back_what_earlier_ones_freed():
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    arrays = [np.ones(8000) for _ in range(3000)]  # 192 MB
+    kept = arrays[::100]  # so the C library can't just shrink its heap
+    full = resident()
+    del arrays
+    assert len(list(words.blocks(iter([pa.record_batch({"text": ["a text"]})]), "text"))) == 1
+    assert len(kept) == 30 and resident() < full - 150e6
+
+
+def test_a_waiting_piece_does_not_keep_its_block():
+    packer = packing._Packer(4096, 0)
+    ids = np.arange(100_000, dtype=np.uint32)
+    block = weakref.ref(ids)
+    packer.add(1, ids[10:20])
+    del ids
+    assert block() is None
+    packer.finish()
+    assert b"".join(row[3] for row in packer.rows) == np.arange(10, 20, dtype=np.uint32).tobytes()

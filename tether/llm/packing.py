@@ -38,7 +38,7 @@ class _Packer:
         for start in range(0, full, self.size):
             self._close([(doc, start, ids[start : start + self.size], len(ids))])
         if full < len(ids):
-            self._place((doc, full, ids[full:], len(ids)))
+            self._place((doc, full, ids[full:].copy(), len(ids)))  # a view would keep the whole block's ids while it waits
             if self.windows > OPEN_WINDOWS:
                 self._merge()
 

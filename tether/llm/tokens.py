@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tether.llm.words import words_of
+from tether.llm.words import release_memory, words_of
 
 END = 2  # id that closes every document
 CACHED_WORDS = 1_000_000  # a full cache starts anew
@@ -122,4 +122,4 @@ def encoder(path: str) -> TokenEncoder:
 def forget_encoders() -> None:
     """Give back this process's cached words, for steps that follow the tokenising and need the memory."""
     _encoders.clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()

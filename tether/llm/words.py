@@ -7,6 +7,7 @@ few nanoseconds a byte, where splitting into Python strings costs ten times that
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ U64 = np.uint64
 BLOCK_BYTES = 1 << 20  # text bytes whose words are held at a time
 SPAN = 1 << 16  # bytes hashed at a time: their arrays take 30 times that and fit a processor's cache
 
+_TRIM = getattr(ctypes.pythonapi, "malloc_trim", None)  # only the GNU C library has it
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _STEP = U64(0x9E3779B97F4A7C15)  # odd, so its powers can be inverted modulo 2**64
@@ -142,9 +145,21 @@ def window_texts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return at, text[at]
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system.
+
+    Spark reuses its Python processes, and both Arrow and the C library, from
+    which numpy has its arrays, keep freed memory: it would add up over a job's steps.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text, or a single longer text."""
     for batch in batches:
+        release_memory()  # of the batch before, or of an earlier step
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -153,4 +168,4 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()  # the process lives on for later steps
+    release_memory()
